@@ -54,6 +54,7 @@ def read_csv_text(
     encoding: str | None = "UTF-8",
     multiline: bool = True,
     columns: Sequence[str] | None = None,
+    na_tokens: Sequence[str] = NA_TOKENS,
 ) -> DataFrame:
     """Read headed CSV with every column as text and NA tokens as NULL.
 
@@ -76,11 +77,11 @@ def read_csv_text(
     else:
         reader = reader.option("inferSchema", False)
     df = reader.csv(path)
+    if not na_tokens:
+        return df
+    tokens = list(na_tokens)
     return df.select(
-        *[
-            F.when(F.col(f"`{c}`").isin(NA_TOKENS), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
-            for c in df.columns
-        ]
+        *[F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns]
     )
 
 
