@@ -35,8 +35,11 @@ def collapse_ws(c: Column | str) -> Column:
 
 def fold_text(c: Column | str) -> Column:
     """Lower-case, trim and collapse white space: the key under which two
-    spellings of a description or a hospital name count as the same text."""
-    return F.lower(collapse_ws(strip_ws(c)))
+    spellings of a description or a hospital name count as the same text.
+
+    Collapsing first turns any leading or trailing run into one space, which
+    the plain trim then removes: one regular-expression pass instead of two."""
+    return F.lower(F.trim(collapse_ws(c)))
 
 
 def is_ascii_digits(c: Column) -> Column:
