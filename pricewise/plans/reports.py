@@ -54,6 +54,14 @@ FROM canonical WHERE payer_name IS NOT NULL AND region IS NOT NULL GROUP BY paye
 """
 
 
+def payer_region_pivot_job(spark: SparkSession, base_dir: str, payers: int = 10) -> DataFrame:
+    """The payer-region summary spread into one mean-price column and one
+    code-count column per region, for the first payers by name."""
+    summary = A.payer_region_summary(canonical(spark, base_dir))
+    regions = [r[0] for r in summary.select("region").distinct().orderBy("region").collect()]
+    return A.payer_region_wide(summary, regions).orderBy("payer_name").limit(payers)
+
+
 def payer_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.payer_summary(canonical(spark, base_dir))
 

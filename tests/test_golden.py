@@ -92,3 +92,13 @@ def test_malformed_expression_is_an_error(canon):
 @pytest.mark.parametrize("n,page,expected", [(0, 1, (1, 1)), (20, 1, (1, 1)), (21, 5, (2, 2)), (21, 0, (2, 1))])
 def test_page_bounds(n, page, expected):
     assert L.page_bounds(n, page) == expected
+
+
+def test_payer_region_wide_matches_long_form(canon):
+    long = {(r[0], r[1]): (r[2], r[3]) for r in A.payer_region_summary(canon).collect()}
+    regions = sorted({k[1] for k in long})
+    wide = A.payer_region_wide(A.payer_region_summary(canon), regions)
+    assert wide.columns == ["payer_name"] + [f"avg_price ({r})" for r in regions] + [f"cpt_count ({r})" for r in regions]
+    for row in wide.collect():
+        for r in regions:
+            assert (row[f"avg_price ({r})"], row[f"cpt_count ({r})"]) == long.get((row["payer_name"], r), (None, None))
