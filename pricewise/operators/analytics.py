@@ -28,29 +28,38 @@ def _keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def price_parts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact price sums and counts per key combination: a hash aggregate
+    that collapses rows before any distinct count or text minimum, which
+    would otherwise expand and sort every row."""
+    return df.groupBy(*keys).agg(F.sum("price").alias("_sum"), F.count("price").alias("_n"))
+
+
+def mean_of_parts() -> Column:
+    """The exact mean recombined from ``price_parts``."""
+    return F.try_divide(F.sum("_sum").cast("double"), F.sum("_n").cast("double"))
+
+
 def hospital_summary(canon: DataFrame) -> DataFrame:
     """Per hospital name: region (smallest non-null), rounded mean price and
     distinct codes and payers. Hospitals sharing a name form one row."""
-    return (
-        _keyed(canon, ["hospital_name"])
-        .groupBy("hospital_name")
-        .agg(
-            F.min("region").alias("region"),
-            round2(mean("price")).alias("avg_price"),
-            F.count_distinct("cpt_code").alias("cpt_count"),
-            F.count_distinct("payer_name").alias("payer_count"),
-        )
+    parts = price_parts(_keyed(canon, ["hospital_name"]), ["hospital_name", "region", "cpt_code", "payer_name"])
+    return parts.groupBy("hospital_name").agg(
+        F.min("region").alias("region"),
+        round2(mean_of_parts()).alias("avg_price"),
+        F.count_distinct("cpt_code").alias("cpt_count"),
+        F.count_distinct("payer_name").alias("payer_count"),
     )
 
 
 def hospital_coverage(canon: DataFrame) -> DataFrame:
     """Per hospital name: unrounded mean, distinct codes, region and a
     ``region-hospital`` label, for every region whatever its spelling."""
+    parts = price_parts(_keyed(canon, ["hospital_name"]), ["hospital_name", "region", "cpt_code"])
     return (
-        _keyed(canon, ["hospital_name"])
-        .groupBy("hospital_name")
+        parts.groupBy("hospital_name")
         .agg(
-            mean("price").alias("avg_price"),
+            mean_of_parts().alias("avg_price"),
             F.count_distinct("cpt_code").alias("cpt_count"),
             F.min("region").alias("region"),
         )
@@ -60,10 +69,9 @@ def hospital_coverage(canon: DataFrame) -> DataFrame:
 
 def payer_region_summary(canon: DataFrame) -> DataFrame:
     """Per payer as written and region: rounded mean price and distinct codes."""
-    return (
-        _keyed(canon, ["payer_name", "region"])
-        .groupBy("payer_name", "region")
-        .agg(round2(mean("price")).alias("avg_price"), F.count_distinct("cpt_code").alias("cpt_count"))
+    parts = price_parts(_keyed(canon, ["payer_name", "region"]), ["payer_name", "region", "cpt_code"])
+    return parts.groupBy("payer_name", "region").agg(
+        round2(mean_of_parts()).alias("avg_price"), F.count_distinct("cpt_code").alias("cpt_count")
     )
 
 
@@ -81,10 +89,9 @@ def payer_region_wide(summary: DataFrame, regions: Sequence[str]) -> DataFrame:
 
 def payer_summary(canon: DataFrame) -> DataFrame:
     """Per payer as written: rounded mean price and distinct codes."""
-    return (
-        _keyed(canon, ["payer_name"])
-        .groupBy("payer_name")
-        .agg(round2(mean("price")).alias("avg_price"), F.count_distinct("cpt_code").alias("cpt_count"))
+    parts = price_parts(_keyed(canon, ["payer_name"]), ["payer_name", "cpt_code"])
+    return parts.groupBy("payer_name").agg(
+        round2(mean_of_parts()).alias("avg_price"), F.count_distinct("cpt_code").alias("cpt_count")
     )
 
 
@@ -159,10 +166,11 @@ def payer_hospital_avg_wide(canon: DataFrame, hospitals: Sequence[str] | None =
 def payer_hospital_counts(canon: DataFrame) -> DataFrame:
     """Full payer x hospital grid of distinct code counts, 0 where none."""
     keyed = _keyed(canon, ["payer_name", "hospital_name"])
-    cells = keyed.groupBy("payer_name", "hospital_name").agg(F.count_distinct("cpt_code").alias("cpt_count"))
+    parts = price_parts(keyed, ["payer_name", "hospital_name", "cpt_code"])
+    cells = parts.groupBy("payer_name", "hospital_name").agg(F.count_distinct("cpt_code").alias("cpt_count"))
     return full_grid(
         cells, "payer_name", "hospital_name", "cpt_count", F.lit(0).cast("long"),
-        keyed, _distinct_values(keyed, "hospital_name"),
+        parts, _distinct_values(parts, "hospital_name"),
     )
 
 
@@ -170,12 +178,13 @@ def payer_hospital_matrix(canon: DataFrame) -> DataFrame:
     """Full payer x hospital grid of ``mean (codes)`` display cells, computed
     from one aggregate of both measures."""
     keyed = _keyed(canon, ["payer_name", "hospital_name"])
-    cells = keyed.groupBy("payer_name", "hospital_name").agg(
-        format_price_count(round2(mean("price")), F.count_distinct("cpt_code")).alias("cell")
+    parts = price_parts(keyed, ["payer_name", "hospital_name", "cpt_code"])
+    cells = parts.groupBy("payer_name", "hospital_name").agg(
+        format_price_count(round2(mean_of_parts()), F.count_distinct("cpt_code")).alias("cell")
     )
     return full_grid(
         cells, "payer_name", "hospital_name", "cell", F.lit("0.0 (0)"),
-        keyed, _distinct_values(keyed, "hospital_name"),
+        parts, _distinct_values(parts, "hospital_name"),
     )
 
 
