@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewise.functions.formatting import format_currency, format_price_count
+from pricewise.functions.formatting import format_currency, format_price_count, hospital_label
 from pricewise.functions.prices import mean, round2
 from pricewise.functions.text import fold_text, strip_ws
+from pricewise.operators.cleaning import semi_join_values
 from pricewise.operators.ordering import exact_quantiles, top_k_per_group
 from pricewise.session import broadcast_if_small
 
@@ -63,7 +64,7 @@ def hospital_coverage(canon: DataFrame) -> DataFrame:
             F.count_distinct("cpt_code").alias("cpt_count"),
             F.min("region").alias("region"),
         )
-        .withColumn("label", F.concat(F.col("region"), F.lit("-"), F.col("hospital_name")))
+        .withColumn("label", hospital_label(F.col("region"), F.col("hospital_name")))
     )
 
 
@@ -225,7 +226,7 @@ def procedure_comparison(code_avg: DataFrame, descriptions: DataFrame) -> DataFr
     """Mean of description means per code and hospital, over the chosen
     descriptions; each description mean is rounded to 6 decimals first so
     descriptions sharing a code weigh equally and the sum is exact."""
-    chosen = code_avg.join(F.broadcast(descriptions.select("description")), "description", "left_semi")
+    chosen = semi_join_values(code_avg, descriptions, "description")
     return (
         chosen.where(F.col("avg_price").isNotNull())
         .withColumn("_m", F.col("avg_price").cast("decimal(18,6)"))

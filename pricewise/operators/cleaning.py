@@ -113,3 +113,45 @@ def text_frame(df: DataFrame) -> DataFrame:
             for f in df.schema.fields
         ]
     )
+
+
+def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Project and order columns by name (the canonical order, for example)."""
+    return df.select(*[F.col(f"`{c}`") for c in cols])
+
+
+def filter_equals(df: DataFrame, col: str, value: object) -> DataFrame:
+    """Exact, case-sensitive equality; rows with a missing value fail."""
+    return df.where(F.col(col) == F.lit(value))
+
+
+def filter_price_cap(df: DataFrame, cap: float = 1000.0, col: str = "price") -> DataFrame:
+    """Prices up to ``cap`` inclusive; zero and negatives pass, missing fails."""
+    return df.where(F.col(col) <= F.lit(cap))
+
+
+def semi_join_values(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` is among the values of ``keys`` (a left semi join;
+    the key side is broadcast only when a bounded count proves it small)."""
+    from pricewise.session import broadcast_if_small
+
+    return df.join(broadcast_if_small(keys.select(col).distinct()), col, "left_semi")
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast listed columns (``string``, ``long``...); NULL stays NULL and never
+    becomes the text ``nan``."""
+    return df.select(
+        *[F.col(f"`{c}`").cast(types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in df.columns]
+    )
+
+
+def sort_multi_key(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool]) -> DataFrame:
+    """Sort on several keys, each with its direction; missing values last."""
+    order = [F.asc_nulls_last(k) if up else F.desc_nulls_last(k) for k, up in zip(keys, ascending)]
+    return df.orderBy(*order)
+
+
+def preview_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in an explicit order (a top-k, not a full sort)."""
+    return df.orderBy(*[F.asc_nulls_last(c) for c in order]).limit(n)

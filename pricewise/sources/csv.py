@@ -118,3 +118,12 @@ def write_csv(df: DataFrame, path: str, encoding: str | None = "UTF-8") -> None:
         .option("encoding", java_encoding(encoding))
         .csv(path)
     )
+
+
+def export_rows(df: DataFrame, path: str) -> int:
+    """Write every row and column of ``df`` as headed CSV, in its order;
+    nothing is created when it has no rows. Returns the rows written."""
+    if df.isEmpty():
+        return 0
+    write_csv(df, path)
+    return df.sparkSession.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()

@@ -88,3 +88,43 @@ def test_safe_names_and_collisions(spark):
     df = spark.createDataFrame([(1, 2)], "`a b` int, a_b int")
     with pytest.raises(ValueError):
         sanitize_columns(df)
+
+
+def test_small_operators(spark):
+    from pricewise.functions.formatting import hospital_label
+    from pricewise.operators.cleaning import (
+        cast_columns, filter_equals, filter_price_cap, preview_rows, select_columns, semi_join_values, sort_multi_key,
+    )
+    from pricewise.operators.lookup import filter_keyword, filter_optional
+
+    df = spark.createDataFrame(
+        [("Miami", "Acme", "MRI Brain", 5.0), ("Tampa", None, "ct head", None), ("Miami", "Bolt", None, -1.0)],
+        "region string, payer_name string, description string, price double",
+    )
+    assert filter_equals(df, "region", "Miami").count() == 2
+    assert filter_equals(df, "payer_name", "acme").count() == 0
+    assert sorted(r["price"] for r in filter_price_cap(df, 1000).collect()) == [-1.0, 5.0]
+    assert filter_optional(df, "Miami", "All").count() == 2
+    assert filter_optional(df, "All", "Bolt").count() == 1
+    assert [r["description"] for r in filter_keyword(df, "mri").collect()] == ["MRI Brain"]
+    assert select_columns(df, ["price", "region"]).columns == ["price", "region"]
+    assert semi_join_values(df, df.where("price > 0"), "region").count() == 2
+    assert [r["price"] for r in sort_multi_key(df, ["price"], [True]).collect()] == [-1.0, 5.0, None]
+    assert [r["price"] for r in preview_rows(df, ["price"], 1).collect()] == [-1.0]
+    cast = cast_columns(df, {"price": "string"}).collect()
+    assert {r["price"] for r in cast} == {"5.0", None, "-1.0"}
+    labels = [r[0] for r in df.select(hospital_label(F.col("region"), F.col("payer_name"))).collect()]
+    assert labels == ["Miami-Acme", None, "Miami-Bolt"]
+
+
+def test_export_writes_nothing_for_no_rows(spark):
+    import os
+    import tempfile
+
+    from pricewise.sources.csv import export_rows
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="export-"), "out")
+    df = spark.createDataFrame([("a", 1)], "x string, y int")
+    assert export_rows(df.where("y > 5"), folder) == 0
+    assert not os.path.exists(folder)
+    assert export_rows(df, folder) == 1
