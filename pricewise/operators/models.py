@@ -147,9 +147,13 @@ def predict_codes(model: tuple[DataFrame, DataFrame], rows: DataFrame) -> DataFr
         .where("_r = 1")
         .select("key", F.col("cpt_code").alias("code_words"), (F.col("s") / F.col("_t")).alias("conf_words"))
     )
+    # Texts with no known word fall back to the most frequent training code.
+    common = by_text.groupBy("code_exact").agg(F.count(F.lit(1)).alias("_n")).orderBy(
+        F.desc("_n"), "code_exact"
+    ).limit(1).select("code_exact")
     answers = keys.join(top, "key", "left").select(
         "key",
-        F.coalesce("code_exact", "code_words").alias("predicted_code"),
+        F.coalesce("code_exact", "code_words", common.scalar()).alias("predicted_code"),
         F.coalesce("conf_exact", "conf_words", F.lit(0.0)).alias("confidence"),
     )
     return q.join(answers, "key", "left").select("file_id", "line_no", "predicted_code", "confidence")
@@ -179,18 +183,21 @@ def fit_price_model(train: DataFrame, levels: Sequence[Sequence[str]] = PRICE_LE
     t = train.withColumn("payer_key", payer_key(F.col("payer_name"))).withColumn(
         "lp", F.log(F.col("price").cast("double"))
     )
-    return [t.groupBy(*lv).agg(F.avg("lp").alias(f"lp{i}")) for i, lv in enumerate(levels)]
+    tables = [t.groupBy(*lv).agg(F.avg("lp").alias(f"lp{i}")) for i, lv in enumerate(levels)]
+    return tables + [t.agg(F.avg("lp").alias("lp_all"))]
 
 
 def estimate_prices(
     model: list[DataFrame], rows: DataFrame, levels: Sequence[Sequence[str]] = PRICE_LEVELS
 ) -> DataFrame:
     """The finest level's geometric-mean price for each row, falling back to
-    coarser levels; rows whose code never occurs in training get none."""
+    coarser levels and finally to the overall geometric mean."""
     q = rows.withColumn("payer_key", payer_key(F.col("payer_name")))
     for lv, table in zip(levels, model):
         q = q.join(table, list(lv), "left")
-    est = F.coalesce(*[F.col(f"lp{i}") for i in range(len(levels))])
+    # A code never seen in training gets the overall geometric mean price
+    # (a scalar subquery, so no join is needed).
+    est = F.coalesce(*[F.col(f"lp{i}") for i in range(len(levels))], model[len(levels)].scalar())
     return q.select("file_id", "line_no", F.exp(est).alias("estimated_price")).where(
         F.col("estimated_price").isNotNull()
     )

@@ -135,3 +135,13 @@ def test_price_estimates_beat_the_code_median(spark, mid_dir):
     assert err <= 0.3 and err < base
     assert E.price_estimate_model_job(spark, mid_dir).where(F.col("estimated_price") <= 0).count() == 0
     assert not math.isnan(err)
+
+
+def test_every_target_row_gets_an_answer(spark, small_dir):
+    canon = canonical(spark, small_dir)
+    todo_codes = canon.where(F.col("cpt_code").isNull() & F.col("description").isNotNull()).count()
+    preds = E.missing_code_prediction_job(spark, small_dir)
+    assert preds.count() == todo_codes and preds.where(F.col("predicted_code").isNull()).count() == 0
+    todo_prices = canon.where(F.col("cpt_code").isNotNull() & F.col("price").isNull()).count()
+    est = E.price_estimate_model_job(spark, small_dir)
+    assert est.count() == todo_prices and est.where(~(F.col("estimated_price") > 0)).count() == 0
