@@ -103,16 +103,19 @@ def cluster_profiles(profiles: DataFrame, k: int = 8, dims: int = 50, seed: int
 # CPT codes for uncoded rows -----------------------------------------------
 
 
-def _words(text: Column) -> Column:
-    return F.array_distinct(F.split(fold_text(text), " "))
-
-
 def fit_code_model(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two lookup tables from coded rows: the majority code per folded
     description with its vote share, and per word the codes it occurs with,
-    weighted by how specific the word is (inverse of its code count)."""
-    rows = train.select(fold_text("description").alias("key"), "cpt_code", _words(F.col("description")).alias("w"))
-    votes = rows.groupBy("key", "cpt_code").agg(F.count(F.lit(1)).alias("n"))
+    weighted by how specific the word is (inverse of its code count).
+
+    Rows are read once into votes per (folded text, code), checkpointed
+    (distinct texts, far fewer than rows); both tables derive from them."""
+    votes = (
+        train.select(fold_text("description").alias("key"), "cpt_code")
+        .groupBy("key", "cpt_code")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
+    )
     best = Window.partitionBy("key").orderBy(F.desc("n"), "cpt_code")
     by_text = (
         votes.withColumn("total", F.sum("n").over(Window.partitionBy("key")))
@@ -120,8 +123,10 @@ def fit_code_model(train: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where("_r = 1")
         .select("key", F.col("cpt_code").alias("code_exact"), (F.col("n") / F.col("total")).alias("conf_exact"))
     )
-    word_codes = rows.select(F.explode("w").alias("word"), "cpt_code").groupBy("word", "cpt_code").agg(
-        F.count(F.lit(1)).alias("n")
+    word_codes = (
+        votes.select(F.explode(F.array_distinct(F.split("key", " "))).alias("word"), "cpt_code", "n")
+        .groupBy("word", "cpt_code")
+        .agg(F.sum("n").alias("n"))
     )
     spread = word_codes.groupBy("word").agg(F.count(F.lit(1)).alias("codes"), F.sum("n").alias("word_n"))
     by_word = word_codes.join(spread, "word").select(
@@ -179,12 +184,20 @@ def payer_key(c: Column) -> Column:
 
 def fit_price_model(train: DataFrame, levels: Sequence[Sequence[str]] = PRICE_LEVELS) -> list[DataFrame]:
     """Mean log price per group at each back-off level (a geometric mean, so
-    one extreme price moves the estimate less)."""
+    one extreme price moves the estimate less), plus the overall mean.
+
+    The training rows are read once: log-price sums and counts are taken at
+    the union of all level keys, checkpointed (a small table), and every
+    level is rolled up from it."""
     t = train.withColumn("payer_key", payer_key(F.col("payer_name"))).withColumn(
         "lp", F.log(F.col("price").cast("double"))
     )
-    tables = [t.groupBy(*lv).agg(F.avg("lp").alias(f"lp{i}")) for i, lv in enumerate(levels)]
-    return tables + [t.agg(F.avg("lp").alias("lp_all"))]
+    keys = list(dict.fromkeys(k for lv in levels for k in lv))
+    base = t.groupBy(*keys).agg(F.sum("lp").alias("_s"), F.count(F.lit(1)).alias("_n")).checkpoint()
+    tables = [
+        base.groupBy(*lv).agg((F.sum("_s") / F.sum("_n")).alias(f"lp{i}")) for i, lv in enumerate(levels)
+    ]
+    return tables + [base.agg((F.sum("_s") / F.sum("_n")).alias("lp_all"))]
 
 
 def estimate_prices(
