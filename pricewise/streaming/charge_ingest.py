@@ -1,16 +1,24 @@
 """Ingest charge lines as a stream, landing each distinct line once.
 
-Every micro-batch lands the lines whose (file_id, line_no) the landed table
-does not hold yet and logs how often each line arrived in that batch. Both
-writes are keyed by the batch id: a batch replayed after a failure rewrites
-exactly its own partitions, and the duplicate check only looks at earlier
-batches, so a restart from the checkpoint neither loses nor repeats a line.
-No watermark is involved, so a line is deduplicated however late it comes.
+Two streaming queries read the same files in arrival order:
+
+- the landing query drops lines whose (file_id, line_no) it has already seen
+  (``dropDuplicates`` keeps the seen keys in the state store, with no
+  watermark, so a copy is caught however late it comes) and appends the rest
+  to a Parquet file sink, which commits each micro-batch exactly once;
+- the arrivals query counts copies per line in streaming state and writes the
+  changed counts of each micro-batch under its batch id, so a replayed batch
+  rewrites only its own output.
+
+Each micro-batch touches only the keys it carries. Both queries resume from
+their checkpoints, so a stop at any point followed by a restart gives the
+same result as one uninterrupted run. On a cluster, the RocksDB state store
+provider keeps large key sets off the JVM heap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewise.session import run_folder
@@ -30,35 +38,15 @@ def charge_line_stream(spark: SparkSession, source_dir: str, files_per_batch: in
     )
 
 
-def _dynamic_append(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
-
-
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except Exception as err:  # nothing landed yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
-def land_batch(landed_path: str, arrivals_path: str):
-    """The ``foreachBatch`` function: land new distinct lines, log arrivals."""
-
+def _write_arrivals(path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        per_key = batch.groupBy(*KEY).agg(
-            F.count(F.lit(1)).alias("arrivals"),
-            F.min_by(F.struct(*[c for c in batch.columns if c not in KEY]), F.col("received_at")).alias("_row"),
+        (
+            batch.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(path)
         )
-        arrivals = per_key.select(*KEY, "arrivals", F.lit(batch_id).alias("batch_id"))
-        _dynamic_append(arrivals, arrivals_path)
-        new = per_key.select(*KEY, "_row.*")
-        seen = _earlier(spark, landed_path, batch_id)
-        if seen is not None:
-            new = new.join(seen.select(*KEY), KEY, "left_anti")
-        _dynamic_append(new.withColumn("batch_id", F.lit(batch_id)), landed_path)
 
     return run
 
@@ -68,20 +56,40 @@ def run_charge_ingest(
 ) -> None:
     """Process every charge-line file available now, resuming from
     ``checkpoint`` if an earlier run stopped part way."""
-    query = (
+    lines = charge_line_stream(spark, source_dir, files_per_batch)
+    landing = (
+        lines.dropDuplicates(KEY)
+        .writeStream.format("parquet")
+        .option("path", landed_path)
+        .option("checkpointLocation", f"{checkpoint}/landed")
+        .trigger(availableNow=True)
+        .start()
+    )
+    counting = (
         charge_line_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(land_batch(landed_path, arrivals_path))
-        .option("checkpointLocation", checkpoint)
+        .groupBy(*KEY)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .writeStream.outputMode("update")
+        .foreachBatch(_write_arrivals(arrivals_path))
+        .option("checkpointLocation", f"{checkpoint}/arrivals")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    landing.awaitTermination()
+    counting.awaitTermination()
 
 
 def landed_lines(spark: SparkSession, landed_path: str, arrivals_path: str) -> DataFrame:
-    """One row per distinct line with its first arrival and number of copies."""
+    """One row per distinct line with its first arrival and number of copies
+    (the latest streamed count of each line)."""
     landed = spark.read.parquet(landed_path)
-    copies = spark.read.parquet(arrivals_path).groupBy(*KEY).agg(F.sum("arrivals").alias("copies"))
+    latest = Window.partitionBy(*KEY).orderBy(F.desc("batch_id"))
+    copies = (
+        spark.read.parquet(arrivals_path)
+        .withColumn("_r", F.row_number().over(latest))
+        .where("_r = 1")
+        .select(*KEY, "copies")
+    )
     return landed.join(copies, KEY).select(*KEY, F.col("received_at").alias("first_received_at"), "copies")
 
 
