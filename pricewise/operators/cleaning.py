@@ -146,10 +146,15 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def sort_order(keys: Sequence[str], ascending: Sequence[bool]) -> list[Column]:
+    """Sort expressions for several keys, each with its direction; missing
+    values last."""
+    return [F.asc_nulls_last(k) if up else F.desc_nulls_last(k) for k, up in zip(keys, ascending)]
+
+
 def sort_multi_key(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool]) -> DataFrame:
     """Sort on several keys, each with its direction; missing values last."""
-    order = [F.asc_nulls_last(k) if up else F.desc_nulls_last(k) for k, up in zip(keys, ascending)]
-    return df.orderBy(*order)
+    return df.orderBy(*sort_order(keys, ascending))
 
 
 def preview_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
