@@ -292,6 +292,31 @@ def setting_class(setting: Column) -> Column:
     return F.when(s.isin("inpatient", "ip"), "inpatient").when(s.isin("outpatient", "op"), "outpatient")
 
 
+def setting_mix_class(setting: Column) -> Column:
+    """``inpatient``, ``outpatient``, ``both`` or ``other`` (missing and
+    unrecognised settings), however a file writes the setting."""
+    s = F.lower(strip_ws(setting))
+    return (
+        F.when(s.isin("inpatient", "ip"), "inpatient")
+        .when(s.isin("outpatient", "op"), "outpatient")
+        .when(s == "both", "both")
+        .otherwise("other")
+    )
+
+
+def setting_mix(canon: DataFrame) -> DataFrame:
+    """Per hospital and setting class, the priced lines and their share of
+    the hospital's priced lines. Lines collapse to at most four counts per
+    hospital before the shuffle, so the share window is tiny per group."""
+    counts = (
+        canon.where(F.col("hospital_name").isNotNull() & F.col("price").isNotNull())
+        .groupBy("hospital_name", setting_mix_class(F.col("setting")).alias("setting_class"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    total = F.sum("lines").over(Window.partitionBy("hospital_name"))
+    return counts.select("hospital_name", "setting_class", "lines", (F.col("lines") / total).alias("share"))
+
+
 def setting_price_gap(canon: DataFrame) -> DataFrame:
     """Inpatient against outpatient mean price for a code at a hospital."""
     cls = setting_class(F.col("setting"))

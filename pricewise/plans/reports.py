@@ -443,3 +443,26 @@ SELECT cpt_code, CAST(rank AS INTEGER) AS rank, file_id, line_no, hospital_name,
   FROM d
 ) WHERE rank <= 5
 """
+
+
+def setting_mix_by_hospital_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What services each hospital publishes prices for: the share of its
+    priced lines that are inpatient, outpatient, both or other."""
+    return A.setting_mix(canonical(spark, base_dir))
+
+
+SETTING_MIX_BY_HOSPITAL_SQL = CANONICAL_SQL + f"""
+, classed AS (
+  SELECT hospital_name,
+         CASE WHEN lower({strip_sql('setting')}) IN ('inpatient', 'ip') THEN 'inpatient'
+              WHEN lower({strip_sql('setting')}) IN ('outpatient', 'op') THEN 'outpatient'
+              WHEN lower({strip_sql('setting')}) = 'both' THEN 'both'
+              ELSE 'other' END AS setting_class
+  FROM canonical WHERE hospital_name IS NOT NULL AND price IS NOT NULL
+), counts AS (
+  SELECT hospital_name, setting_class, COUNT(*) AS lines FROM classed GROUP BY 1, 2
+)
+SELECT hospital_name, setting_class, lines,
+       CAST(lines AS DOUBLE) / SUM(lines) OVER (PARTITION BY hospital_name) AS share
+FROM counts
+"""
