@@ -47,9 +47,11 @@ def file_dimension(price_files: DataFrame, hospitals: DataFrame) -> DataFrame:
     ).join(broadcast_if_small(hosp), "hospital_id", "left")
 
 
-def tall_rows(charge_lines: DataFrame, files: DataFrame, lineage: bool = False) -> DataFrame:
-    """Canonical rows of tall-layout lines whose file is in the manifest."""
-    dim = broadcast_if_small(files.select("file_id", "hospital_id", "file_region", "file_hospital_name"))
+def tall_rows(charge_lines: DataFrame, files: DataFrame, lineage: bool = False, checked: bool = False) -> DataFrame:
+    """Canonical rows of tall-layout lines whose file is in the manifest.
+    ``checked`` says ``files`` already went through the broadcast size check."""
+    dim = files.select("file_id", "hospital_id", "file_region", "file_hospital_name")
+    dim = dim if checked else broadcast_if_small(dim)
     joined = charge_lines.join(dim, "file_id", "inner")
     cols = [
         "file_id",
@@ -73,9 +75,13 @@ def tall_rows(charge_lines: DataFrame, files: DataFrame, lineage: bool = False)
     return joined.select(*cols)
 
 
-def extract_rows(charge_extracts: DataFrame, files: DataFrame, lineage: bool = False) -> DataFrame:
-    """Canonical rows of multi-hospital system extracts in the manifest."""
-    dim = broadcast_if_small(files.select("file_id", "file_region"))
+def extract_rows(
+    charge_extracts: DataFrame, files: DataFrame, lineage: bool = False, checked: bool = False
+) -> DataFrame:
+    """Canonical rows of multi-hospital system extracts in the manifest.
+    ``checked`` says ``files`` already went through the broadcast size check."""
+    dim = files.select("file_id", "file_region")
+    dim = dim if checked else broadcast_if_small(dim)
     joined = charge_extracts.join(dim, "file_id", "inner")
     cols = [
         "file_id",
@@ -108,9 +114,11 @@ def combine_regions(
 ) -> DataFrame:
     """Stack both layouts into the canonical table; repeated rows stay and
     rows naming a file that is not in the manifest are left out."""
-    files = file_dimension(price_files, hospitals)
-    return tall_rows(charge_lines, files, lineage).unionByName(
-        extract_rows(charge_extracts, files, lineage)
+    # One size check of the manifest serves both layouts; the broadcast mark
+    # carries through each layout's projection of it.
+    files = broadcast_if_small(file_dimension(price_files, hospitals))
+    return tall_rows(charge_lines, files, lineage, checked=True).unionByName(
+        extract_rows(charge_extracts, files, lineage, checked=True)
     )
 
 
