@@ -37,8 +37,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder, unique to this run of ``job``, under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/pricewise/{job}/{uuid.uuid4().hex}"
+    """A new folder, unique to this run of ``job``, under the checkpoint root.
+
+    Spark's file system removes it when the application ends, so runs leave no
+    intermediate data behind.
+    """
+    own = f"{checkpoint_root(spark)}/pricewise/{spark.sparkContext.applicationId}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(own)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return f"{own}/{job}/{uuid.uuid4().hex}"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
