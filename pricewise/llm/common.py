@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewise.session import run_folder
@@ -26,12 +28,21 @@ def landed(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(docs: DataFrame, job: str, name: str = "row_no") -> DataFrame:
-    """``docs``, landed, with a number that tells even fully equal rows apart."""
-    return landed(docs.withColumn(name, F.monotonically_increasing_id()), job)
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
 
+def numbered(docs: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """``docs``, landed, with a number that tells even fully equal rows apart; and its column's name."""
+    name = free_name(docs, "row_no")
+    return landed(docs.withColumn(name, F.monotonically_increasing_id()), job), name
 
-def without_rows(docs: DataFrame, dropped: DataFrame, name: str = "row_no") -> DataFrame:
+
+def without_rows(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
     """``docs`` but for the rows whose number is in ``dropped``.
 
     The numbers are broadcast when a count shows them to be few; otherwise
@@ -41,6 +52,13 @@ def without_rows(docs: DataFrame, dropped: DataFrame, name: str = "row_no") -> D
     return docs.join(F.broadcast(dropped) if few else dropped, name, "left_anti").drop(name)
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of a few plain rows that the driver made, held in the plan itself."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>")))
+
+
 def hash_key(column: Column, *rest: Column) -> Column:
     """A uniform 64-bit sort key: of ``column``, or of ``rest`` where it is null."""
     return F.when(column.isNotNull(), F.xxhash64(column)).otherwise(F.xxhash64(*rest) if rest else F.lit(0))
@@ -52,17 +70,11 @@ def cell_of(key: Column, cells: int) -> Column:
     return (F.shiftright(key, 64 - bits) + F.lit(cells // 2)).cast("int")
 
 
-def positions(rows: DataFrame, by: str, key: str, ties: list[str], cells: int = 1024) -> DataFrame:
-    """Adds ``position``: a row's place, from 0, in the order of ``key`` in its group ``by``.
+def id_fold(id_col: str = "doc_id", folds: int = 5) -> Column:
+    """The fold of a row, from 0: its id's CRC-32, as text, modulo ``folds``."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
-    ``key`` is a uniform 64-bit hash. Each group is cut into ranges of the
-    key, whose counts are summed up first, so a group with a third of all
-    rows is spread over ``cells`` tasks. ``rows`` is read twice: land it first.
-    """
-    rows = rows.withColumn("_cell", cell_of(F.col(key), cells))
-    before = Window.partitionBy(by).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy(by, "_cell").agg(F.count("*").alias("_n"))
-    starts = starts.select(by, "_cell", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    inside = F.row_number().over(Window.partitionBy(by, "_cell").orderBy(key, *ties))
-    placed = rows.join(starts, [by, "_cell"])
-    return placed.withColumn("position", F.col("_start") + inside - 1).drop("_cell", "_start")
+
+def share_by_id(column: Column, share: float) -> Column:
+    """True for a share of all ids, the same ones in every run."""
+    return F.pmod(F.xxhash64(column, F.lit("share")), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))

@@ -8,7 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewise.llm.common import cell_of, hash_key, landed
+from pricewise.llm.common import cell_of, hash_key, landed, small_table
 
 #: The ring's places; virtual nodes stand on them, and keys fall between them.
 PLACES = 1 << 14
@@ -55,24 +55,25 @@ def assign_shards(rows: DataFrame, shards: int, id_col: str = "doc_id", virtual_
     all rows, plus ``slack`` of it: with ``slack`` 0 the shards' row counts
     differ by one at most, and a larger ``slack`` moves fewer rows when a
     shard is added. Rows without an id are placed by a hash of their other
-    columns. An empty table gives an empty result.
+    columns, and columns named ``shard`` or ``slot`` are replaced. An empty table
+    gives an empty result.
 
     The walk around the ring needs only the number of keys at each place, a
     table whose size is fixed; the rows themselves move once, to be ranked
     within their place.
     """
-    spark = rows.sparkSession
-    rest = [F.col(f"`{c}`") for c in rows.columns if c != id_col]
-    rows = rows.withColumn("_key", hash_key(F.col(id_col), *rest)).withColumn("_place", cell_of(F.col("_key"), PLACES))
-    rows = landed(rows, "hash-ring")
-    counts = {r["_place"]: r["n"] for r in rows.groupBy("_place").agg(F.count("*").alias("n")).collect()}
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
+    rest = [F.col(f"`{c}`") for c in kept if c != id_col]
+    key = hash_key(F.col(id_col), *rest)
+    keyed = rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), key.alias("key"), cell_of(key, PLACES).alias("place"))
+    keyed = landed(keyed, "hash-ring")
+    counts = {r["place"]: r["n"] for r in keyed.groupBy("place").agg(F.count("*").alias("n")).collect()}
     total = sum(counts.values())
     room = [int((total // shards + (s < total % shards)) * (1 + slack)) for s in range(shards)]
     pieces = spread(counts, ring_nodes(shards, virtual_nodes), room)
-    table = spark.createDataFrame(pieces, "_place int, _first long, _end long, shard int, _slot long")
+    pieces = small_table(rows.sparkSession, pieces, "at int, first long, end long, shard int, from_slot long")
 
-    order = Window.partitionBy("_place").orderBy("_key", id_col, *rest)
-    ranked = rows.withColumn("_rank", F.row_number().over(order) - 1)
-    inside = (ranked["_place"] == table["_place"]) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end"))
-    placed = ranked.join(F.broadcast(table), inside).withColumn("slot", F.col("_slot") + F.col("_rank") - F.col("_first"))
-    return placed.select(*[ranked[f"`{c}`"] for c in ranked.columns if c[0] != "_"], "shard", "slot")
+    order = Window.partitionBy("place").orderBy("key", "row")
+    ranked = keyed.withColumn("rank", F.row_number().over(order) - 1)
+    inside = (F.col("place") == F.col("at")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end"))
+    return ranked.join(F.broadcast(pieces), inside).select("row.*", "shard", (F.col("from_slot") + F.col("rank") - F.col("first")).alias("slot"))
