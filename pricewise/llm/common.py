@@ -70,6 +70,21 @@ def cell_of(key: Column, cells: int) -> Column:
     return (F.shiftright(key, 64 - bits) + F.lit(cells // 2)).cast("int")
 
 
+def ranked(rows: DataFrame, group: str, key: Column, job: str, cells: int = 256) -> tuple[DataFrame, DataFrame]:
+    """``rows``, landed, with a gapless ``rank`` from 0 in each ``group``, and the groups' sizes ``n``.
+
+    A group is ordered in ``cells`` parts by the hash ``key``, so a large one
+    is spread over many tasks. The sums before each part take a row a part,
+    so groups must be few, such as lengths up to a limit.
+    """
+    rows = landed(rows.withColumn("cell", F.pmod(key, F.lit(cells)).cast("int")), job)
+    parts = rows.groupBy(group, "cell").agg(F.count("*").alias("n"))
+    parts = landed(parts.withColumn("before", F.sum("n").over(Window.partitionBy(group).orderBy("cell")) - F.col("n")), f"{job}-parts")
+    within = F.row_number().over(Window.partitionBy(group, "cell").orderBy(F.lit(0))) - 1
+    placed = rows.withColumn("within", within).join(F.broadcast(parts.drop("n")), [group, "cell"])
+    return placed.withColumn("rank", F.col("before") + F.col("within")).drop("cell", "within", "before"), parts.groupBy(group).agg(F.sum("n").alias("n"))
+
+
 def id_fold(id_col: str = "doc_id", folds: int = 5) -> Column:
     """The fold of a row, from 0: its id's CRC-32, as text, modulo ``folds``."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds

@@ -17,6 +17,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 TOUCHING_SPACES = re.compile(r"\s | \s|^ | $")
 
+END_OF_TEXT = "<|endoftext|>"
+
 #: Stretches whose ids a worker keeps (some 80 MB); others are encoded each time.
 KEPT_STRETCHES = 400_000
 
@@ -49,6 +51,9 @@ class TextEncoder:
         return b"".join([as_bytes[i] for i in self.bpe.encode_ordinary(text)])
 
     def encode(self, text: str) -> bytes:
+        """The ids of a whole text; the end-of-text mark inside it is one id."""
+        if END_OF_TEXT in text:
+            return len(self.as_bytes).to_bytes(4, "little").join(map(self.encode, text.split(END_OF_TEXT)))
         split = SINGLE_SPACE.split(text) if TOUCHING_SPACES.search(text) else text.split(" ")
         return self._encode(split[0]) + b"".join(map(self.after_space.__getitem__, split[1:]))
 

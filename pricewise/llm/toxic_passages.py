@@ -4,185 +4,217 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.common import share_by_id
+from pricewise.llm.common import landed, share_by_id
 
 TOKEN = re.compile(r"\w+")
-SCORED = "score double, passages array<struct<first:int,end:int,score:double>>"
+
+#: Lengths of the word beginnings that are tokens too, so that unseen inflections count.
+BEGINNINGS = (4, 5, 6, 7)
 
 
 @dataclass(frozen=True)
 class ToxicModel:
-    """``weights`` of tokens; what each token costs a passage; the chance scores of clean text."""
+    """Log-odds of tokens, the cost of any word, and how high clean text scores by chance.
+
+    Clean text has ``density`` segments a word, whose scores decay
+    exponentially by ``decay``. A text whose segments are as unlikely as
+    ``cut`` is as likely toxic as clean.
+    """
 
     weights: dict[str, float]
     drift: float
-    decay: float
-    density: float
-    prior: float
+    density: float = 1.0
+    decay: float = 1.0
+    cut: float = 0.01
+
+
+def tokens_of(word: str) -> list[str]:
+    """The word and its beginnings, the most specific first."""
+    return [word, *(f"{word[:n]}*" for n in reversed(BEGINNINGS) if len(word) >= n)]
+
+
+class WordScores(dict):
+    """The score of each word, worked out when it is first asked for."""
 
+    def __init__(self, model: ToxicModel, most: int = 500_000):
+        super().__init__()
+        self.model, self.most = model, most
 
-def token_log_odds(sample: DataFrame, prior_share: float, least_z: float, vocabulary: int) -> tuple[dict[str, float], dict[str, float]]:
-    """The log-odds of tokens between toxic and clean texts, and their share of clean text.
+    def __missing__(self, word: str) -> float:
+        found = [self.model.weights.get(t, 0.0) for t in tokens_of(word)]
+        score = max(found, key=abs) - self.model.drift
+        if len(self) < self.most:
+            self[word] = score
+        return score
 
-    ``sample`` has ``text`` and ``toxic``. A token counts once for each token
-    that it follows, so copies of a text add nothing. Each class has a
-    Dirichlet prior in proportion to both together. Kept are the tokens whose
-    log-odds differ from zero by ``least_z`` deviations, ``vocabulary`` of
-    them at most, the surest first.
+
+def log_odds(bad: int, good: int, all_bad: int, all_good: int, prior: float) -> float:
+    """The log-odds of a token between toxic and clean texts, drawn towards zero by two deviations.
+
+    ``bad`` and ``good`` texts have the token. The Dirichlet prior is worth
+    ``prior`` texts, shared between the classes by their sizes.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}_]+)"))
-    pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
-    pairs = sample.select("toxic", F.explode(F.array_distinct(pairs)).alias("pair")).where("pair.word is not null")
-    seen = pairs.groupBy("toxic", F.col("pair.word").alias("word"), F.xxhash64("pair.before").alias("before")).agg(F.lit(1).alias("one"))
-    counts = seen.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
-    counts = counts.where("bad + good > 1")
-    total = counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).first()
-    all_bad, all_good = total["bad"] or 0, total["good"] or 0
-    if not all_bad or not all_good:
-        return {}, {}
-    prior, mass = F.lit(prior_share) * (F.col("bad") + F.col("good")), prior_share * (all_bad + all_good)
-    odds = lambda n, total: F.log((n + prior) / (total + mass - n - prior))
-    counts = counts.withColumn("weight", odds(F.col("bad"), all_bad) - odds(F.col("good"), all_good))
-    counts = counts.withColumn("z", F.col("weight") / F.sqrt(1 / (F.col("bad") + prior) + 1 / (F.col("good") + prior)))
-    share = (F.col("good") + prior) / (all_good + mass)
-    rows = counts.where(F.abs("z") >= least_z).orderBy(F.abs("z").desc(), "word").limit(vocabulary).select("word", "weight", share.alias("share")).collect()
-    return {r["word"]: r["weight"] for r in rows}, {r["word"]: r["share"] for r in rows}
-
-
-def score_decay(weights: dict[str, float], shares: dict[str, float], drift: float) -> float:
-    """The positive root x of E[exp(x * token score)] = 1 over clean text, by bisection."""
-    scores = np.array([w - drift for w in weights.values()] + [-drift])
-    share = np.array([*shares.values(), max(0.0, 1 - sum(shares.values()))])
-    if not (scores > 0).any() or share @ scores >= 0:
-        return 1.0
-    excess = lambda x: share @ np.exp(np.minimum(x * scores, 700)) - 1
-    low, high = 1e-6, 1.0
-    while excess(high) < 0:
-        high *= 2
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (middle, high) if excess(middle) < 0 else (low, middle)
-    return low
+    a, b = prior * all_bad / (all_bad + all_good), prior * all_good / (all_bad + all_good)
+    weight = math.log((bad + a) / a) - math.log((good + b) / b)
+    return math.copysign(max(0.0, abs(weight) - 2 * math.sqrt(1 / (bad + a) + 1 / (good + b))), weight)
 
 
 def best_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments (first, end, score) in one scan.
 
-    A stack holds candidates with the sums of scores before and up to each.
-    A new positive score joins the nearest candidate that starts lower and
-    ends lower than it, with all between them. Negative runs only move the sum.
+    A stack holds candidates with the sums of scores before and up to each,
+    and the nearest earlier one that starts lower. A new positive score joins
+    that one, and all between, if it ends higher.
     """
     sums = np.concatenate(([0.0], np.cumsum(scores)))
-    stack: list[list] = []
+    stack: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
-        first, left, right = at, sums[at], sums[at + 1]
+        first, left, right = at, float(sums[at]), float(sums[at + 1])
         held = len(stack) - 1
         while held >= 0:
             if stack[held][2] >= left:
-                held = stack[held][4]  # the nearest before it that starts lower
+                held = stack[held][4]
             elif stack[held][3] >= right:
                 break
             else:
                 first, left = stack[held][0], stack[held][2]
                 del stack[held:]
                 held = len(stack) - 1
-        stack.append([first, at + 1, left, right, held])
+        stack.append((first, at + 1, left, right, held))
     return [(first, end, right - left) for first, end, left, right, _ in stack]
 
 
-def chance(scores: list[float], tokens: int, model: ToxicModel) -> float:
+def chance(scores: list[float], words: int, model: ToxicModel, ranks: int = 20) -> float:
     """How likely clean text of this length has segments as high as these.
 
-    The number of chance segments above a score is Poisson with a mean that
-    decays exponentially in the score. For each r, the r-th highest segment
-    gives such a probability; the least counts, corrected for the choice of r.
+    The number of chance segments above a score is Poisson, with a mean that
+    decays exponentially in the score. Each of the highest segments gives the
+    probability of so many above it; the least counts, times the ranks tried.
     """
     least = 1.0
-    for r, score in enumerate(sorted(scores, reverse=True)[:20], 1):
-        mean = model.density * tokens * math.exp(-model.decay * score)
-        term, below = math.exp(-mean), 0.0
-        for i in range(r):
-            below += term
-            term *= mean / (i + 1)
-        tail = 1 - below if below < 1 - 1e-9 else mean**r / math.factorial(r)
-        least = min(least, r * (r + 1) / 2 * tail if r > 1 else tail)
+    for r, score in enumerate(sorted(scores, reverse=True)[:ranks], 1):
+        mean = model.density * words * math.exp(-model.decay * score)
+        term = math.exp(-mean) * mean**r / math.factorial(r)
+        tail, i = 0.0, r
+        while term > 1e-17 * tail and i < r + 200:
+            tail, i = tail + term, i + 1
+            term *= mean / i
+        least = min(least, r * (r + 1) / 2 * tail if mean < r else 1.0)
     return least
 
 
-def posterior(p: float, prior: float) -> float:
-    """The probability of toxicity at chance ``p``, by the bound -e p ln p on the odds for clean text."""
-    if p >= 1 / math.e:
-        return prior * max(0.0, 1 - p) / (1 - 1 / math.e)
-    return 1 / (1 + (1 - prior) / prior * -math.e * max(p, 1e-300) * math.log(max(p, 1e-300)))
-
-
-def _scorer(model: ToxicModel, tell: Callable[[list, int], tuple], schema: str):
-    """A column function that applies ``tell`` to each text's segments and number of tokens."""
+def segments_of(text: str | None, scores: WordScores) -> tuple[list[tuple[int, int, float]], int]:
+    """The segments of a text and its number of words; repeats of a word add nothing."""
+    words = TOKEN.findall(text.lower()) if text else []
+    found = np.fromiter(map(scores.__getitem__, words), np.float64, len(words))
+    seen = set()
+    for at in np.flatnonzero(found > 0).tolist():
+        if words[at] in seen:
+            found[at] = -scores.model.drift
+        seen.add(words[at])
+    return best_segments(found), len(words)
 
-    @F.pandas_udf(schema)
-    def scored(texts: pd.Series) -> pd.DataFrame:
-        get, drift = model.weights.get, model.drift
-        rows = []
-        for text in texts:
-            tokens = TOKEN.findall(text.lower()) if text else []
-            scores = np.fromiter((get(t, 0.0) for t in tokens), np.float64, len(tokens)) - drift
-            rows.append(tell(best_segments(scores), len(tokens)))
-        return pd.DataFrame(rows, columns=[f.split()[0] for f in schema.split(", ")])
 
-    return scored
-
-
-def toxicity(model: ToxicModel, text: Column, significant: float = 0.05) -> Column:
+def toxicity(model: ToxicModel, text: Column, significant: float = 0.01) -> Column:
     """``score``, 0 to 1, and the significant toxic ``passages`` of each whole text.
 
-    A passage is a run of tokens, from ``first`` to before ``end``, whose sum of
-    scores can't be raised by moving its bounds. It is reported if clean text
-    of the same length has one as high with a probability below ``significant``.
-    The score is that of the whole text: at 0.5 or more, a toxic text is
-    likelier than a clean one. Null and empty texts score 0.
+    A passage is a run of words, from ``first`` to before ``end``, whose sum
+    of scores can't be raised by moving its bounds. It is reported if clean
+    text of the same length has one as high with a probability below
+    ``significant``. From a score of 0.5 a text counts as toxic. Null and
+    empty texts, and texts without words, score 0.
     """
 
-    def tell(segments: list, tokens: int) -> tuple:
-        if not segments:
-            return 0.0, []
-        p = chance([s for *_, s in segments], tokens, model)
-        found = [{"first": a, "end": b, "score": s} for a, b, s in segments if chance([s], tokens, model) < significant]
-        return posterior(p, model.prior), found
-
-    return _scorer(model, tell, SCORED)(text)
+    @F.pandas_udf("score double, passages array<struct<first:int,end:int,score:double>>")
+    def scored(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        scores = WordScores(model)
+        for batch in texts:
+            rows = []
+            for one in batch:
+                segments, words = segments_of(one, scores)
+                p = chance([s for *_, s in segments], words, model)
+                found = [{"first": a, "end": b, "score": s} for a, b, s in segments if chance([s], words, model) < significant]
+                rows.append((model.cut / (model.cut + p) if segments else 0.0, found))
+            yield pd.DataFrame(rows, columns=["score", "passages"])
+
+    return scored(text)
+
+
+def token_counts(sample: DataFrame) -> DataFrame:
+    """How many toxic and clean texts have each token; equal texts count once."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = {0: Counter(), 1: Counter()}
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+                words = set(TOKEN.findall(text.lower()))
+                counts[toxic].update({t for w in words for t in tokens_of(w)})
+        for toxic, found in counts.items():
+            yield pd.DataFrame({"token": list(found), "toxic": toxic, "n": list(found.values())})
+
+    parts = sample.mapInPandas(counted, "token string, toxic int, n long")
+    return parts.groupBy("token").agg(*(F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0)).alias(name) for k, name in ((1, "bad"), (0, "good"))))
+
+
+def calibrated(model: ToxicModel, sample: DataFrame) -> ToxicModel:
+    """The model with chance scores and the cut from texts that it has not learned from."""
+
+    def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scores = WordScores(model)
+        for batch in batches:
+            found = [segments_of(text, scores) for text in batch["text"]]
+            yield pd.DataFrame({"toxic": batch["toxic"], "words": [n for _, n in found], "scores": [sorted((s for *_, s in f), reverse=True)[:20] for f, _ in found], "segments": [len(f) for f, _ in found]})
+
+    texts = sample.mapInPandas(scanned, "toxic int, words int, scores array<double>, segments int").collect()
+    clean = [t for t in texts if not t["toxic"]]
+    highest = [t["scores"][0] for t in clean if t["scores"]]
+    # One more segment, of the score 1, stands for what so few texts don't show.
+    density = (sum(t["segments"] for t in clean) + 1) / (sum(t["words"] for t in clean) + 1)
+    model = replace(model, density=min(1.0, density), decay=(len(highest) + 1) / (sum(highest) + 1))
+    found = sorted((chance(t["scores"], t["words"], model), t["toxic"]) for t in texts if t["scores"])
+    errors = best = 0
+    cut = 1e-4
+    for at, (p, toxic) in enumerate(found):
+        errors += -1 if toxic else 1
+        if errors < best:
+            after = found[at + 1][0] if at + 1 < len(found) else 1.0
+            best, cut = errors, math.sqrt(max(p, 1e-300) * max(after, 1e-300))
+    return replace(model, cut=min(cut, 0.5))
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    sample_rows: int = 10_000, vocabulary: int = 50_000, prior_share: float = 0.01, least_z: float = 1.64, drift: float = 0.25,
+    sample_rows: int = 10_000, vocabulary: int = 50_000, prior: float = 10.0, drift: float = 0.05,
 ) -> ToxicModel:
     """Learns token weights and chance scores from labelled documents.
 
     Of each label, about ``sample_rows`` documents are used, picked by a hash
-    of the id, so the fit costs the same at any corpus size and the sample can
-    be broadcast. Labels that are null or have no document are ignored.
-    Without documents of both labels, nothing counts as toxic.
+    of the id, so the fit costs the same at any corpus size. Three quarters of
+    their texts give the weights of at most ``vocabulary`` tokens, the others
+    the calibration; copies fall on one side. Labels that are null or have no
+    document are ignored. Without texts of both labels, nothing is toxic.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1) and id is not null")
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = {label: min(1.0, sample_rows / counts.get(label, 1)) for label in (0, 1)}
     picked = labels.where(F.when(F.col("toxic") == 1, share_by_id(F.col("id"), share[1])).otherwise(share_by_id(F.col("id"), share[0])))
-    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(picked), "id")
-
-    weights, shares = token_log_odds(sample, prior_share, least_z, vocabulary)
-    decay = score_decay(weights, shares, drift)
-    prior = min(0.5, max(0.01, counts.get(1, 0) / max(1, sum(counts.values()))))
-    model = ToxicModel(weights, drift, decay, 1.0, prior)
-    tell = lambda segments, tokens: (max((s for *_, s in segments), default=0.0), tokens)
-    highest = sample.where("toxic = 0").select(_scorer(model, tell, "highest double, tokens int")("text").alias("s")).where("s.highest > 0")
-    # Half of all clean texts have no segment above ln(density * tokens / ln 2) / decay.
-    middle = highest.agg(F.median(F.col("s.highest") * decay - F.log("s.tokens")).alias("m")).first()["m"]
-    return ToxicModel(weights, drift, decay, math.exp(middle) * math.log(2) if middle is not None else 1.0, prior)
+    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").join(F.broadcast(picked), "id")
+    sample = sample.groupBy(F.xxhash64("text").alias("copy")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
+    sample = landed(sample.withColumn("learn", F.pmod("copy", F.lit(4)) != 0), "toxicity-sample")
+
+    learn = sample.where("learn")
+    totals = {r["toxic"]: r["count"] for r in learn.groupBy("toxic").count().collect()}
+    if len(totals) < 2:
+        return ToxicModel({}, drift)
+    surest = token_counts(learn).where("bad + good > 1").orderBy(F.greatest(F.col("bad") / totals[1], F.col("good") / totals[0]).desc(), "token").limit(vocabulary)
+    weights = {r["token"]: log_odds(r["bad"], r["good"], totals[1], totals[0], prior) for r in surest.collect()}
+    return calibrated(ToxicModel({t: w for t, w in weights.items() if w}, drift), sample.where("not learn"))
