@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pricewise.llm.common import id_fold
 from pricewise.llm.exact_copies import exact_copies
 from pricewise.llm.hash_ring import assign_shards
+from pricewise.llm.language_id import fit_languages, language
 from pricewise.llm.packing import pack_documents
 from pricewise.llm.simhash import near_duplicates
 from pricewise.llm.source_mix import mix_sources
 from pricewise.llm.toxic_passages import fit_toxicity, toxicity
+from pricewise.llm.vector_search import nearest
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,3 +58,16 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near duplicates of each document: shingles of four words, four bits apart at most."""
     return near_duplicates(spark.read.parquet(f"{base_dir}/documents.parquet"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each document, learned outside the held-out fold."""
+    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text", "lang")
+    profiles = fit_languages(docs.where(id_fold() != 0))
+    told = docs.select("doc_id", (id_fold() == 0).alias("held_out"), language(profiles, F.col("text")).alias("l"))
+    return told.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, by inner product."""
+    return nearest(spark.read.parquet(f"{base_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
