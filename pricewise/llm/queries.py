@@ -11,6 +11,7 @@ from pricewise.llm.common import id_fold
 from pricewise.llm.exact_copies import exact_copies
 from pricewise.llm.hash_ring import assign_shards
 from pricewise.llm.language_id import fit_languages, language
+from pricewise.llm.license_scan import scan_licenses
 from pricewise.llm.packing import pack_documents
 from pricewise.llm.simhash import near_duplicates
 from pricewise.llm.source_mix import mix_sources
@@ -71,3 +72,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, by inner product."""
     return nearest(spark.read.parquet(f"{base_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence statements in each document."""
+    return scan_licenses(spark.read.parquet(f"{base_dir}/documents.parquet"))

@@ -50,21 +50,23 @@ class WordScores(dict):
         self.model, self.most = model, most
 
     def __missing__(self, word: str) -> float:
-        found = [self.model.weights.get(t, 0.0) for t in tokens_of(word)]
-        score = max(found, key=abs) - self.model.drift
+        score = max((self.model.weights.get(t, 0.0) for t in tokens_of(word)), key=abs) - self.model.drift
         if len(self) < self.most:
             self[word] = score
         return score
 
 
-def log_odds(bad: int, good: int, all_bad: int, all_good: int, prior: float) -> float:
+def log_odds(bad: int, good: int, all_bad: int, all_good: int, prior: float, least: float) -> float:
     """The log-odds of a token between toxic and clean texts, drawn towards zero by two deviations.
 
     ``bad`` and ``good`` texts have the token. The Dirichlet prior is worth
-    ``prior`` texts, shared between the classes by their sizes.
+    ``prior`` texts, shared between the classes by their sizes. Log-odds
+    below ``least`` are 0, since long texts have more of all words.
     """
     a, b = prior * all_bad / (all_bad + all_good), prior * all_good / (all_bad + all_good)
     weight = math.log((bad + a) / a) - math.log((good + b) / b)
+    if abs(weight) < least:
+        return 0.0
     return math.copysign(max(0.0, abs(weight) - 2 * math.sqrt(1 / (bad + a) + 1 / (good + b))), weight)
 
 
@@ -93,11 +95,11 @@ def best_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(first, end, right - left) for first, end, left, right, _ in stack]
 
 
-def chance(scores: list[float], words: int, model: ToxicModel, ranks: int = 20) -> float:
+def chance(scores: list[float], words: int, model: ToxicModel, ranks: int = 3) -> float:
     """How likely clean text of this length has segments as high as these.
 
     The number of chance segments above a score is Poisson, with a mean that
-    decays exponentially in the score. Each of the highest segments gives the
+    decays exponentially in the score. Each of the ``ranks`` highest segments gives the
     probability of so many above it; the least counts, times the ranks tried.
     """
     least = 1.0
@@ -172,7 +174,7 @@ def calibrated(model: ToxicModel, sample: DataFrame) -> ToxicModel:
         scores = WordScores(model)
         for batch in batches:
             found = [segments_of(text, scores) for text in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "words": [n for _, n in found], "scores": [sorted((s for *_, s in f), reverse=True)[:20] for f, _ in found], "segments": [len(f) for f, _ in found]})
+            yield pd.DataFrame({"toxic": batch["toxic"], "words": [n for _, n in found], "scores": [sorted((s for *_, s in f), reverse=True)[:3] for f, _ in found], "segments": [len(f) for f, _ in found]})
 
     texts = sample.mapInPandas(scanned, "toxic int, words int, scores array<double>, segments int").collect()
     clean = [t for t in texts if not t["toxic"]]
@@ -193,7 +195,7 @@ def calibrated(model: ToxicModel, sample: DataFrame) -> ToxicModel:
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    sample_rows: int = 10_000, vocabulary: int = 50_000, prior: float = 10.0, drift: float = 0.05,
+    sample_rows: int = 10_000, vocabulary: int = 50_000, prior: float = 10.0, least_weight: float = 2.0, drift: float = 0.1,
 ) -> ToxicModel:
     """Learns token weights and chance scores from labelled documents.
 
@@ -216,5 +218,5 @@ def fit_toxicity(
     if len(totals) < 2:
         return ToxicModel({}, drift)
     surest = token_counts(learn).where("bad + good > 1").orderBy(F.greatest(F.col("bad") / totals[1], F.col("good") / totals[0]).desc(), "token").limit(vocabulary)
-    weights = {r["token"]: log_odds(r["bad"], r["good"], totals[1], totals[0], prior) for r in surest.collect()}
+    weights = {r["token"]: log_odds(r["bad"], r["good"], totals[1], totals[0], prior, least_weight) for r in surest.collect()}
     return calibrated(ToxicModel({t: w for t, w in weights.items() if w}, drift), sample.where("not learn"))
