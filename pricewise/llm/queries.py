@@ -13,6 +13,7 @@ from pricewise.llm.hash_ring import assign_shards
 from pricewise.llm.language_id import fit_languages, language
 from pricewise.llm.license_scan import scan_licenses
 from pricewise.llm.packing import pack_documents
+from pricewise.llm.repeated_text import remove_repeats
 from pricewise.llm.simhash import near_duplicates
 from pricewise.llm.source_mix import mix_sources
 from pricewise.llm.toxic_passages import fit_toxicity, toxicity
@@ -77,3 +78,9 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licence statements in each document."""
     return scan_licenses(spark.read.parquet(f"{base_dir}/documents.parquet"))
+
+
+def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur again."""
+    left = remove_repeats(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
