@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricewise.llm.common import BROADCAST_ROWS, landed, numbered
 
+#: Multiplier and byte values of the string hashes.
 STEP = 0x9E3779B97F4A7C15 | 1
 BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -78,6 +79,26 @@ def runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     return anchors, hashes.between(first, first + count + length - 1), first, count, again
 
 
+def repeated_starts(pieces: list[bytes], length: int) -> list[list[int]]:
+    """Where in each piece a string of ``length`` bytes starts that also starts elsewhere in them.
+
+    All suffixes of at least that length are put in order. Neighbours whose
+    common prefix reaches it form one interval, the occurrences of a repeat.
+    """
+    suffixes = [(text[at : at + length], k, at) for k, text in enumerate(pieces) for at in range(len(text) - length + 1)]
+    suffixes.sort()
+    found = [[] for _ in pieces]
+    before, start = None, 0
+    for place, (prefix, k, at) in enumerate(suffixes):
+        if prefix != before:
+            before, start = prefix, place
+            continue
+        if place == start + 1:
+            found[suffixes[start][1]].append(suffixes[start][2])
+        found[k].append(at)
+    return found
+
+
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of spans, as spans that don't touch."""
     order = np.argsort(starts, kind="stable")
@@ -94,14 +115,15 @@ def _with_texts(docs: DataFrame, listed: DataFrame, number: str) -> DataFrame:
     return docs.join(listed, number)
 
 
-def repeated_spans(docs: DataFrame, number: str, length: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, number: str, length: int, crowd: int) -> DataFrame:
     """``starts`` and ``ends`` of ranges of repeated strings in each numbered ``text`` that has any."""
 
     def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at, text in zip(batch["row_no"], batch["text"], strict=True):
-                anchor, content, first, n, again = runs(text, length)
-                yield pd.DataFrame({"row_no": at, "anchor": anchor.view(np.int64), "content": content.view(np.int64), "first": first, "n": n, "again": again})
+            found = [runs(text, length) for text in batch["text"]]
+            anchor, content, first, n, again = map(np.concatenate, zip(*found, strict=True))
+            rows = np.repeat(batch["row_no"].to_numpy(), [len(f[0]) for f in found])
+            yield pd.DataFrame({"row_no": rows, "anchor": anchor.view(np.int64), "content": content.view(np.int64), "first": first, "n": n, "again": again})
 
     texts = docs.select(F.col(number).alias("row_no"), F.encode("text", "UTF-8").alias("text"))
     long = texts.where(F.length("text") >= length)
@@ -110,43 +132,61 @@ def repeated_spans(docs: DataFrame, number: str, length: int) -> DataFrame:
     key = ["anchor", "content", "n"]
     contents = found.groupBy(key).agg(F.count("*").alias("times"), F.min(F.struct("row_no", "first")).alias("one"), F.max("again").alias("again"))
     contents = landed(contents, "repeated-contents")
-    shared = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.max("again").alias("any")).where("contents > 1 or any").select("anchor")
+    shared = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.max("again").alias("any")).where("contents > 1 or any")
+    shared = shared.select("anchor", (F.col("contents") > crowd).alias("crowded"))
     # Runs of equal content repeat as a whole. Others with the same anchor may share some strings: one of each content is compared.
-    compared = contents.join(shared, "anchor").select("one.row_no", F.struct(*key, "one.first").alias("run"))
+    compared = contents.join(shared, "anchor").select("one.row_no", F.struct(*key, "crowded", "one.first").alias("run"))
     compared = landed(compared.groupBy("row_no").agg(F.collect_list("run").alias("runs")), "repeated-compared")
 
-    def hash_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def take_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for text, listed in zip(batch["text"], batch["runs"], strict=True):
-                hashes = StringHashes(text).all(length)
-                rows = [(r["anchor"], r["content"], r["n"], hashes[r["first"] : r["first"] + r["n"]].view(np.int64)) for r in listed]
-                yield pd.DataFrame(rows, columns=[*key, "strings"])
-
-    strings = _with_texts(long, compared, "row_no").select("text", "runs").mapInPandas(hash_strings, "anchor long, content long, n int, strings array<long>")
-    strings = landed(strings, "repeated-strings")
-    each = strings.select(*key, F.posexplode("strings").alias("at", "string"))
+                hashes = StringHashes(text).all(length).view(np.int64) if any(r["crowded"] for r in listed) else None
+                for r in listed:
+                    first, end = r["first"], r["first"] + r["n"]
+                    rows.append((r["anchor"], r["content"], r["n"], None, hashes[first:end]) if r["crowded"] else (r["anchor"], r["content"], r["n"], text[first : end + length - 1], None))
+            yield pd.DataFrame(rows, columns=[*key, "piece", "strings"])
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for anchor, pieces in group.groupby("anchor"):
+            at = repeated_starts(pieces["piece"].tolist(), length)
+            rows += [(anchor, c, n, a) for c, n, a in zip(pieces["content"], pieces["n"], at, strict=True) if a]
+        return pd.DataFrame(rows, columns=[*key, "at"])
+
+    taken = _with_texts(long, compared, "row_no").select("text", "runs").mapInPandas(take_runs, "anchor long, content long, n int, piece binary, strings array<long>")
+    taken = landed(taken, "repeated-taken")
+    cells = taken.count() // 2_000 + 1
+    few = taken.where("piece is not null").select(*key, "piece", F.pmod(F.xxhash64("anchor"), F.lit(cells)).alias("cell"))
+    few = few.groupBy("cell").applyInPandas(compare, "anchor long, content long, n int, at array<int>")
+    # Crowded anchors are compared string by string, which spreads them over all tasks.
+    each = taken.where("strings is not null").select(*key, F.posexplode("strings").alias("at", "string"))
     twice = each.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
-    partly = each.join(twice, "string").groupBy(key).agg(F.collect_list("at").alias("at"))
+    many = each.join(twice, "string").groupBy(key).agg(F.collect_list("at").alias("at"))
+    partly = few.unionByName(many)
 
     whole = contents.where("times > 1").select(*key, F.lit(None).cast("array<int>").alias("at"))
     hits = whole.unionByName(partly.join(whole.select(key), key, "left_anti"))
     return found.join(hits, key).groupBy("row_no").agg(F.collect_list(F.struct("first", "n", "at")).alias("hits"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", crowd: int = 500) -> DataFrame:
     """What is left of each text without the strings of ``length`` bytes that also start elsewhere.
 
     Texts are taken as UTF-8. Every byte that such a string covers goes,
     whether the other one is in the same text or not; overlaps count. Strings
     never run from one text into the next. Null texts count as empty, and
     repeated rows are copies of each other. An empty table gives an empty
-    result.
+    result. Where more than ``crowd`` different contexts share an anchor,
+    their strings are compared by hash instead of by suffix order; the result
+    is the same.
 
     Returns a row per document: the id, ``n_bytes``, the removed ``spans``
     (``start``, ``end``), ``n_removed`` and ``kept_sha256`` of the rest.
     """
     rows, number = numbered(docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")), "repeated-texts")
-    hits = landed(repeated_spans(rows, number, length), "repeated-spans").withColumnRenamed("row_no", number)
+    hits = landed(repeated_spans(rows, number, length, crowd), "repeated-spans").withColumnRenamed("row_no", number)
     schema = f"{number} long, spans array<struct<start:int,end:int>>, n_removed long, kept_sha256 string"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
