@@ -83,17 +83,19 @@ def cluster_profiles(profiles: DataFrame, k: int = 8, dims: int = 50, seed: int
     vec = pts.withColumn("v", array_to_vector("features"))
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="v", predictionCol="cluster", maxIter=max_iter).fit(vec)
     assigned = model.transform(vec).select("hospital_name", "features", F.col("cluster").cast("int").alias("cluster"))
-    for _ in range(max_iter):
+    changed = True
+    while changed:
         centers = {r["cluster"]: r["center"] for r in _centers(assigned, dims).collect()}
         ids = sorted(centers)
         lit_centers = F.array(*[F.array(*[F.lit(float(x)) for x in centers[c]]) for c in ids])
         dists = F.transform(lit_centers, lambda c: _sq_dist(F.col("features"), c))
         nearest = F.element_at(F.array(*[F.lit(c) for c in ids]), F.array_position(dists, F.array_min(dists)).cast("int"))
-        nxt = assigned.withColumn("_new", nearest)
-        changed = nxt.where(F.col("_new") != F.col("cluster")).limit(1).count()
-        assigned = nxt.select("hospital_name", "features", F.col("_new").alias("cluster")).checkpoint()
-        if changed == 0:
-            break
+        # A hospital moves only if that brings it nearer, so ties can't go on for ever.
+        own = F.element_at(dists, F.array_position(F.array(*[F.lit(c) for c in ids]), F.col("cluster")).cast("int"))
+        nxt = assigned.withColumn("_new", F.when(own <= F.array_min(dists), F.col("cluster")).otherwise(nearest))
+        nxt = nxt.checkpoint()
+        changed = not nxt.where(F.col("_new") != F.col("cluster")).isEmpty()
+        assigned = nxt.select("hospital_name", "features", F.col("_new").alias("cluster"))
     centers = _centers(assigned, dims)
     return assigned.join(broadcast_if_small(centers), "cluster").select(
         "hospital_name", "cluster", _sq_dist(F.col("features"), F.col("center")).alias("distance")

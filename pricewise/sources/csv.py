@@ -38,6 +38,9 @@ NA_TOKENS = [
     "null",
 ]
 
+# Stands for quoted empty text while a file is read.
+EMPTY_MARK = "\ue000empty\ue000"
+
 # Spark's spelling of the Latin-1 charset; it rejects ``latin-1``.
 ENCODING_ALIASES = {"latin-1": "ISO-8859-1", "latin1": "ISO-8859-1", "utf8": "UTF-8"}
 
@@ -59,7 +62,8 @@ def read_csv_text(
     """Read headed CSV with every column as text and NA tokens as NULL.
 
     ``multiline`` handles quoted line breaks but makes each file one split;
-    turn it off for large files known to hold none. With ``columns`` the
+    turn it off for large files known to hold none. Without ``na_tokens`` texts
+    stay as they are, and quoted empty text stays apart from NULL. With ``columns`` the
     header names are declared up front (no schema pass over the data).
     """
     reader = (
@@ -76,9 +80,11 @@ def read_csv_text(
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
     else:
         reader = reader.option("inferSchema", False)
-    df = reader.csv(path)
     if not na_tokens:
-        return df
+        # Spark reads "" like a field without anything in it, unless empty text has a mark of its own.
+        df = reader.option("emptyValue", EMPTY_MARK).csv(path)
+        return df.select(*[F.when(F.col(f"`{c}`") == EMPTY_MARK, "").otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns])
+    df = reader.csv(path)
     tokens = list(na_tokens)
     return df.select(
         *[F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns]

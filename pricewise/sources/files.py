@@ -30,21 +30,23 @@ def read_files_by_name(spark: SparkSession, paths: Sequence[str], encoding: str
     matching columns by name; a column a file lacks is NULL.
 
     A single Spark read of several files matches columns by position, so
-    files are grouped by their exact header and each group is read once."""
+    files are grouped by their exact header and each group is read once. Texts
+    stay as they are: only a field without anything in it is NULL."""
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for p in paths:
         groups[tuple(header_of(spark, p, encoding))].append(p)
-    frames = [read_csv_text(spark, list(ps), encoding) for ps in groups.values()]
+    frames = [read_csv_text(spark, list(ps), encoding, na_tokens=()) for ps in groups.values()]
     return union_by_name(frames)
 
 
 def read_declared_encodings(spark: SparkSession, files: Sequence[tuple[str, str | None]]) -> DataFrame:
     """Read each (path, encoding) pair in its declared encoding (UTF-8 when
-    none), one read per encoding, stacked by column name."""
+    none), one read per encoding, stacked by column name. Texts stay as they are:
+    only a field without anything in it is NULL."""
     by_enc: dict[str, list[str]] = defaultdict(list)
     for path, enc in files:
         by_enc[java_encoding(enc)].append(path)
-    return union_by_name([read_csv_text(spark, ps, enc) for enc, ps in sorted(by_enc.items())])
+    return union_by_name([read_csv_text(spark, ps, enc, na_tokens=()) for enc, ps in sorted(by_enc.items())])
 
 
 def read_without_unnamed(spark: SparkSession, path: str, encoding: str | None = "UTF-8") -> DataFrame:

@@ -109,9 +109,10 @@ def test_mix_meets_its_targets(docs):
     taken, cuts = mix_sources(docs)
     rows = collected(taken)
     total = sum(r["size"] for r in rows)
+    sizes = {r["doc_id"]: len(re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")) for r in docs.collect()}
     by = defaultdict(list)
     for r in rows:
-        assert r["size"] == len(re.findall(r"[^\x20\x09-\x0D]+", next(d["text"] for d in docs.where(f"doc_id = {r['doc_id']}").limit(1).collect()) or "")) if r["doc_id"] < 6 else True
+        assert r["size"] == sizes[r["doc_id"]]
         by[r["source"]].append(r)
     assert abs(sum(g[0]["target"] for g in by.values()) - total) < 1
     for group in by.values():

@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, data_dir
+from price_tables import duck, data_dir
 from pricewise.operators import models as M
 from pricewise.operators.similarity import similar_pairs
 from pricewise.plans import estimates as E

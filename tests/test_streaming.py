@@ -6,7 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import duck
+from price_tables import duck
 from pricewise.plans.canonical import canonical
 from pricewise.streaming import charge_ingest as SC
 from pricewise.streaming import lookup_stream as SL
