@@ -59,6 +59,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     best = F.min(F.struct((-F.col("chars")).alias("c"), F.col("id").isNull().alias("no_id"), "id", "row_no"))
     groups = rows.where("open").groupBy("text_sha256").agg(best.alias("best"), F.count("*").alias("n")).where("n > 1")
+    # Landed, so that the join can split a group that holds much of the corpus.
+    groups = landed(groups, "exact-copies-groups")
     return rows.join(groups, "text_sha256", "left").select(
         F.col("id").alias(id_col),
         F.when(F.col("n").isNull(), F.col("id")).otherwise(F.col("best.id")).alias("keep_id"),
