@@ -513,3 +513,55 @@ def lowest_prices(canon: DataFrame, k: int = 5) -> DataFrame:
     return top_k_per_group(rows, ["cpt_code"], order, k).select(
         "cpt_code", F.col("rank").cast("int").alias("rank"), "file_id", "line_no", "hospital_name", "price"
     )
+
+
+def out_of_pocket(canon: DataFrame, benefits: DataFrame) -> DataFrame:
+    """What a patient pays of each positive price under the benefits of its plan's kind.
+
+    ``share_before`` is for a patient who has paid nothing this year,
+    ``share_after`` for one who has just paid the whole deductible. Both are
+    exact decimals until they are rounded to cents. Rows whose plan is of no
+    kind keep their price and have no shares.
+    """
+    amounts = ["deductible", "copay", "coinsurance_percent", "out_of_pocket_max"]
+    plans = benefits.select(
+        F.explode("plan_names").alias("name"), F.struct("benefit_id", "plan_kind", *[F.col(c).cast("decimal(12,0)").alias(c) for c in amounts]).alias("b")
+    )
+    plans = plans.where("name is not null").groupBy(F.lower(strip_ws("name")).alias("plan_key")).agg(F.min_by("b", "b.benefit_id").alias("b"))
+    rows = canon.where("price > 0").withColumn("plan_key", F.lower(strip_ws("plan_name")))
+    rows = rows.join(broadcast_if_small(plans), "plan_key", "left").select("*", "b.*")
+    hundredth = F.lit("0.01").cast("decimal(2,2)")
+    own_part = F.least("price", "deductible")
+    before = own_part + F.col("copay") + F.col("coinsurance_percent") * (F.col("price") - own_part) * hundredth
+    after = F.col("copay") + F.col("coinsurance_percent") * F.col("price") * hundredth
+    left = F.greatest(F.lit(0).cast("decimal(12,0)"), F.col("out_of_pocket_max") - F.col("deductible"))
+    left = F.when(F.col("out_of_pocket_max").isNotNull(), left)
+
+    def share(cost: Column, limit: Column) -> Column:
+        return F.when(F.col("b").isNotNull(), F.round(F.least(F.col("price"), limit, cost), 2)).cast("decimal(18,2)")
+
+    return rows.select(
+        "file_id", "line_no", "hospital_name", "cpt_code", "plan_name", "price", "plan_kind",
+        share(before, F.col("out_of_pocket_max")).alias("share_before"), share(after, left).alias("share_after"),
+    )
+
+
+def payer_head_to_head(canon: DataFrame, payers: DataFrame) -> DataFrame:
+    """Every two payers compared on the services both have negotiated at one hospital.
+
+    ``price_ratio`` is the geometric mean of the first payer's mean price over
+    the second's, each service weighing the same. A service has at most one
+    entry per payer of the list, so its pairs stay few at any size.
+    """
+    service = ["region", "hospital_name", "cpt_code"]
+    priced = canon.where("price is not null and hospital_name is not null and cpt_code is not null")
+    parts = price_parts(priced, [*service, "payer_name"]).withColumn("key", F.lower(strip_ws("payer_name")))
+    parts = parts.join(broadcast_if_small(alias_keys(payers)), "key")
+    means = parts.groupBy(*service, "payer_id").agg(mean_of_parts().alias("mean")).where("mean > 0")
+    offers = means.groupBy(*service).agg(F.sort_array(F.collect_list(F.struct("payer_id", F.ln("mean").alias("log")))).alias("offers"))
+    first = offers.select("offers", F.posexplode("offers").alias("place", "a"))
+    rest = F.slice("offers", F.col("place") + 2, F.size("offers"))
+    pairs = first.select("a", F.explode(rest).alias("b"))
+    return pairs.groupBy(F.col("a.payer_id").alias("payer_a"), F.col("b.payer_id").alias("payer_b")).agg(
+        F.count("*").alias("shared_services"), F.exp(F.avg(F.col("a.log") - F.col("b.log"))).alias("price_ratio")
+    )

@@ -466,3 +466,41 @@ SELECT hospital_name, setting_class, lines,
        CAST(lines AS DOUBLE) / SUM(lines) OVER (PARTITION BY hospital_name) AS share
 FROM counts
 """
+
+
+def out_of_pocket_estimate_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a patient pays for each negotiated price, before and after the yearly deductible is met."""
+    return A.out_of_pocket(canonical(spark, base_dir), read_table(spark, base_dir, "plan_benefits"))
+
+
+OUT_OF_POCKET_ESTIMATE_SQL = CANONICAL_SQL + f"""
+, names AS (SELECT benefit_id, lower({strip_sql('n')}) AS plan_key FROM (SELECT benefit_id, unnest(plan_names) AS n FROM plan_benefits))
+, plans AS (
+  SELECT k.plan_key, b.plan_kind, CAST(b.deductible AS DECIMAL(9,0)) AS d, CAST(b.copay AS DECIMAL(9,0)) AS c,
+         CAST(b.coinsurance_percent AS DECIMAL(4,0)) AS r, CAST(b.out_of_pocket_max AS DECIMAL(9,0)) AS m
+  FROM (SELECT plan_key, MIN(benefit_id) AS benefit_id FROM names GROUP BY 1) k JOIN plan_benefits b USING (benefit_id)
+)
+SELECT file_id, line_no, hospital_name, cpt_code, plan_name, price, plan_kind,
+  CAST(CASE WHEN plan_kind IS NOT NULL THEN round(LEAST(price, m, LEAST(price, d) + c + r * (price - LEAST(price, d)) * 0.01), 2) END AS DECIMAL(18,2)) AS share_before,
+  CAST(CASE WHEN plan_kind IS NOT NULL THEN round(LEAST(price, CASE WHEN m IS NOT NULL THEN GREATEST(0, m - d) END, c + r * price * 0.01), 2) END AS DECIMAL(18,2)) AS share_after
+FROM canonical LEFT JOIN plans ON plan_key = lower({strip_sql('plan_name')})
+WHERE price > 0
+"""
+
+
+def payer_head_to_head_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which of two insurers gets lower prices for the same services at the same hospitals."""
+    return A.payer_head_to_head(canonical(spark, base_dir), read_table(spark, base_dir, "payers"))
+
+
+PAYER_HEAD_TO_HEAD_SQL = CANONICAL_SQL + _ALIAS_SQL + f"""
+, means AS (
+  SELECT c.region, c.hospital_name, c.cpt_code, a.payer_id, CAST(SUM(c.price) AS DOUBLE) / COUNT(*) AS mean
+  FROM canonical c JOIN amap a ON a.key = lower({strip_sql('c.payer_name')})
+  WHERE c.price IS NOT NULL AND c.hospital_name IS NOT NULL AND c.cpt_code IS NOT NULL GROUP BY 1, 2, 3, 4
+)
+SELECT x.payer_id AS payer_a, y.payer_id AS payer_b, COUNT(*) AS shared_services, exp(AVG(ln(x.mean / y.mean))) AS price_ratio
+FROM means x JOIN means y
+  ON x.region IS NOT DISTINCT FROM y.region AND x.hospital_name = y.hospital_name AND x.cpt_code = y.cpt_code AND x.payer_id < y.payer_id
+WHERE x.mean > 0 AND y.mean > 0 GROUP BY 1, 2
+"""

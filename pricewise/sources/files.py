@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.operators.cleaning import drop_unnamed_columns, union_by_name
-from pricewise.sources.csv import java_encoding, read_csv_text
+from pricewise.sources.csv import NA_TOKENS, java_encoding, read_csv_text
 
 
 def header_of(spark: SparkSession, path: str, encoding: str | None = "UTF-8") -> list[str]:
@@ -54,11 +54,11 @@ def read_without_unnamed(spark: SparkSession, path: str, encoding: str | None =
     return drop_unnamed_columns(read_csv_text(spark, path, encoding))
 
 
-def read_named_objects(spark: SparkSession, base_uri: str, names: dict[str, str]) -> DataFrame:
+def read_named_objects(spark: SparkSession, base_uri: str, names: dict[str, str], na_tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
     """Read named CSV objects from a container on any Hadoop-compatible file
     system (``s3a://``, ``abfss://``, ``gs://``, ``file://``), tagging each
     with its key (for example its region). Credentials come from the Spark
     session's configuration, never from code."""
     base = base_uri.rstrip("/")
-    frames = [read_csv_text(spark, f"{base}/{name}").withColumn("source_key", F.lit(key)) for key, name in names.items()]
+    frames = [read_csv_text(spark, f"{base}/{name}", na_tokens=na_tokens).withColumn("source_key", F.lit(key)) for key, name in names.items()]
     return union_by_name(frames)

@@ -120,6 +120,18 @@ PRICE_SEARCHES = T.StructType(
     ]
 )
 
+PLAN_BENEFITS = T.StructType(
+    [
+        T.StructField("benefit_id", L),
+        T.StructField("plan_kind", S),
+        T.StructField("plan_names", T.ArrayType(S)),
+        T.StructField("deductible", L),
+        T.StructField("copay", L),
+        T.StructField("coinsurance_percent", L),
+        T.StructField("out_of_pocket_max", L),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "charge_lines": CHARGE_LINES,
     "charge_extracts": CHARGE_EXTRACTS,
@@ -128,6 +140,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "payers": PAYERS,
     "procedure_codes": PROCEDURE_CODES,
     "price_searches": PRICE_SEARCHES,
+    "plan_benefits": PLAN_BENEFITS,
 }
 
 

@@ -6,7 +6,7 @@ import os
 import duckdb
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ["charge_lines", "charge_extracts", "price_files", "hospitals", "payers", "procedure_codes", "price_searches"]
+TABLES = ["charge_lines", "charge_extracts", "price_files", "hospitals", "payers", "procedure_codes", "price_searches", "plan_benefits"]
 
 
 def data_dir(name: str) -> str:
