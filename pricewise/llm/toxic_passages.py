@@ -95,23 +95,30 @@ def best_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(first, end, right - left) for first, end, left, right, _ in stack]
 
 
-def chance(scores: list[float], words: int, model: ToxicModel, ranks: int = 3) -> float:
+def chance(scores: list[float], words: int, model: ToxicModel) -> float:
     """How likely clean text of this length has segments as high as these.
 
     The number of chance segments above a score is Poisson, with a mean that
-    decays exponentially in the score. Each of the ``ranks`` highest segments gives the
-    probability of so many above it; the least counts, times the ranks tried.
+    decays exponentially in the score. Every segment, from the highest down,
+    gives the probability of so many above it. The least counts, times the
+    ranks tried: the first weighs most, and the weights' inverses sum to 1.
     """
-    least = 1.0
-    for r, score in enumerate(sorted(scores, reverse=True)[:ranks], 1):
-        mean = model.density * words * math.exp(-model.decay * score)
-        term = math.exp(-mean) * mean**r / math.factorial(r)
-        tail, i = 0.0, r
-        while term > 1e-17 * tail and i < r + 200:
-            tail, i = tail + term, i + 1
-            term *= mean / i
-        least = min(least, r * (r + 1) / 2 * tail if mean < r else 1.0)
-    return least
+    if not len(scores) or not words:
+        return 1.0
+    ranks = np.arange(1.0, len(scores) + 1)
+    logs = math.log(model.density * words) - model.decay * np.sort(scores)[::-1]
+    weights, factorials = ranks * np.sum(1 / ranks), np.cumsum(np.log(ranks))
+    few = logs < np.log(ranks)
+    ranks, logs = ranks[few], logs[few]
+    mean = np.exp(logs)
+    term = total = np.ones(len(ranks))
+    after = ranks
+    while (term > 1e-12 * total).any():
+        after = after + 1
+        term = term * mean / after
+        total = total + term
+    tails = np.exp(ranks * logs - mean - factorials[few]) * total
+    return float(min(1.0, (weights[few] * tails).min(initial=1.0)))
 
 
 def segments_of(text: str | None, scores: WordScores) -> tuple[list[tuple[int, int, float]], int]:
@@ -174,14 +181,14 @@ def calibrated(model: ToxicModel, sample: DataFrame) -> ToxicModel:
         scores = WordScores(model)
         for batch in batches:
             found = [segments_of(text, scores) for text in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "words": [n for _, n in found], "scores": [sorted((s for *_, s in f), reverse=True)[:3] for f, _ in found], "segments": [len(f) for f, _ in found]})
+            yield pd.DataFrame({"toxic": batch["toxic"], "words": [n for _, n in found], "scores": [[s for *_, s in f] for f, _ in found]})
 
-    texts = sample.mapInPandas(scanned, "toxic int, words int, scores array<double>, segments int").collect()
+    texts = sample.mapInPandas(scanned, "toxic int, words int, scores array<double>").collect()
     clean = [t for t in texts if not t["toxic"]]
-    highest = [t["scores"][0] for t in clean if t["scores"]]
+    by_chance = [s for t in clean for s in t["scores"]]
     # One more segment, of the score 1, stands for what so few texts don't show.
-    density = (sum(t["segments"] for t in clean) + 1) / (sum(t["words"] for t in clean) + 1)
-    model = replace(model, density=min(1.0, density), decay=(len(highest) + 1) / (sum(highest) + 1))
+    density = (len(by_chance) + 1) / (sum(t["words"] for t in clean) + 1)
+    model = replace(model, density=min(1.0, density), decay=(len(by_chance) + 1) / (sum(by_chance) + 1))
     found = sorted((chance(t["scores"], t["words"], model), t["toxic"]) for t in texts if t["scores"])
     errors = best = 0
     cut = 1e-4

@@ -16,7 +16,7 @@ from pricewise.llm.language_id import fit_languages, language
 from pricewise.llm.license_scan import LICENSES, scan_licenses
 from pricewise.llm.packing import best_fit, pack_documents
 from pricewise.llm.tokens import TextEncoder
-from pricewise.llm.toxic_passages import best_segments, fit_toxicity, toxicity
+from pricewise.llm.toxic_passages import ToxicModel, best_segments, chance, fit_toxicity, toxicity
 from pricewise.llm.vector_search import nearest
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -110,6 +110,14 @@ def test_toxic_passages_of_held_out_texts(spark):
     assert {r["t"]["score"] for r in docs.select(toxicity(unlearned, F.col("text")).alias("t")).collect()} == {0.0}
 
 
+def test_every_segment_of_a_text_counts():
+    model = ToxicModel({}, 0.1, density=0.001, decay=0.5)
+    rising = [chance([4.0] * n, 5_000, model) for n in (3, 6, 12, 24)]
+    assert all(more < 0.1 * fewer for fewer, more in zip(rising, rising[1:], strict=False))
+    assert chance([4.0], 5_000, model) == pytest.approx(1 - np.exp(-5 * np.exp(-2)))
+    assert chance([], 5_000, model) == chance([0.1] * 3, 5_000, model) == 1.0
+
+
 def test_best_segments_against_every_segment():
     rng = np.random.default_rng(5)
     for _ in range(300):
