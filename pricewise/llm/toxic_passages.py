@@ -21,19 +21,27 @@ TOKEN = re.compile(r"\w+")
 BEGINNINGS = (4, 5, 6, 7)
 
 
+@dataclass(frozen=True)
+class Chance:
+    """Clean text has ``density`` segments a word, whose scores decay exponentially by ``decay``."""
+
+    density: float = 1.0
+    decay: float = 1.0
+
+
 @dataclass(frozen=True)
 class ToxicModel:
     """Log-odds of tokens, the cost of any word, and how high clean text scores by chance.
 
-    Clean text has ``density`` segments a word, whose scores decay
-    exponentially by ``decay``. A text whose segments are as unlikely as
-    ``cut`` is as likely toxic as clean.
+    ``passages`` holds for segments by themselves, ``texts`` for what they add
+    to a text. A text whose segments are as unlikely as ``cut`` is as likely
+    toxic as clean.
     """
 
     weights: dict[str, float]
     drift: float
-    density: float = 1.0
-    decay: float = 1.0
+    passages: Chance = Chance()
+    texts: Chance = Chance()
     cut: float = 0.01
 
 
@@ -95,7 +103,7 @@ def best_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(first, end, right - left) for first, end, left, right, _ in stack]
 
 
-def chance(scores: list[float], words: int, model: ToxicModel) -> float:
+def chance(scores: list[float], words: int, clean: Chance) -> float:
     """How likely clean text of this length has segments as high as these.
 
     The number of chance segments above a score is Poisson, with a mean that
@@ -106,7 +114,7 @@ def chance(scores: list[float], words: int, model: ToxicModel) -> float:
     if not len(scores) or not words:
         return 1.0
     ranks = np.arange(1.0, len(scores) + 1)
-    logs = math.log(model.density * words) - model.decay * np.sort(scores)[::-1]
+    logs = math.log(clean.density * words) - clean.decay * np.sort(scores)[::-1]
     weights, factorials = ranks * np.sum(1 / ranks), np.cumsum(np.log(ranks))
     few = logs < np.log(ranks)
     ranks, logs = ranks[few], logs[few]
@@ -121,16 +129,24 @@ def chance(scores: list[float], words: int, model: ToxicModel) -> float:
     return float(min(1.0, (weights[few] * tails).min(initial=1.0)))
 
 
-def segments_of(text: str | None, scores: WordScores) -> tuple[list[tuple[int, int, float]], int]:
-    """The segments of a text and its number of words; repeats of a word add nothing."""
+def segments_of(text: str | None, scores: WordScores) -> tuple[list[tuple[int, int, float]], list[float], int]:
+    """The segments of a text, what each adds to the text's score, and the number of words.
+
+    Every occurrence of a word counts in its segment. For the text, whose words
+    tend to come again, the k-th occurrence counts one k-th, from the highest
+    segment down.
+    """
     words = TOKEN.findall(text.lower()) if text else []
     found = np.fromiter(map(scores.__getitem__, words), np.float64, len(words))
-    seen = set()
-    for at in np.flatnonzero(found > 0).tolist():
-        if words[at] in seen:
-            found[at] = -scores.model.drift
-        seen.add(words[at])
-    return best_segments(found), len(words)
+    segments = best_segments(found)
+    times, added = Counter(), []
+    for first, end, score in sorted(segments, key=lambda s: -s[2]):
+        for at in (first + np.flatnonzero(found[first:end] > 0)).tolist():
+            times[words[at]] += 1
+            score -= found[at] * (1 - 1 / times[words[at]])
+        if score > 0:
+            added.append(float(score))
+    return segments, added, len(words)
 
 
 def toxicity(model: ToxicModel, text: Column, significant: float = 0.01) -> Column:
@@ -149,9 +165,9 @@ def toxicity(model: ToxicModel, text: Column, significant: float = 0.01) -> Colu
         for batch in texts:
             rows = []
             for one in batch:
-                segments, words = segments_of(one, scores)
-                p = chance([s for *_, s in segments], words, model)
-                found = [{"first": a, "end": b, "score": s} for a, b, s in segments if chance([s], words, model) < significant]
+                segments, added, words = segments_of(one, scores)
+                p = chance(added, words, model.texts)
+                found = [{"first": a, "end": b, "score": s} for a, b, s in segments if chance([s], words, model.passages) < significant]
                 rows.append((model.cut / (model.cut + p) if segments else 0.0, found))
             yield pd.DataFrame(rows, columns=["score", "passages"])
 
@@ -181,15 +197,19 @@ def calibrated(model: ToxicModel, sample: DataFrame) -> ToxicModel:
         scores = WordScores(model)
         for batch in batches:
             found = [segments_of(text, scores) for text in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "words": [n for _, n in found], "scores": [[s for *_, s in f] for f, _ in found]})
+            yield pd.DataFrame({"toxic": batch["toxic"], "words": [f[2] for f in found], "scores": [[s for *_, s in f[0]] for f in found], "added": [f[1] for f in found]})
 
-    texts = sample.mapInPandas(scanned, "toxic int, words int, scores array<double>").collect()
+    texts = sample.mapInPandas(scanned, "toxic int, words int, scores array<double>, added array<double>").collect()
     clean = [t for t in texts if not t["toxic"]]
-    by_chance = [s for t in clean for s in t["scores"]]
-    # One more segment, of the score 1, stands for what so few texts don't show.
-    density = (len(by_chance) + 1) / (sum(t["words"] for t in clean) + 1)
-    model = replace(model, density=min(1.0, density), decay=(len(by_chance) + 1) / (sum(by_chance) + 1))
-    found = sorted((chance(t["scores"], t["words"], model), t["toxic"]) for t in texts if t["scores"])
+    words = sum(t["words"] for t in clean)
+
+    def by_chance(kind: str) -> Chance:
+        found = [s for t in clean for s in t[kind]]
+        # One more segment, of the score 1, stands for what so few texts don't show.
+        return Chance(min(1.0, (len(found) + 1) / (words + 1)), (len(found) + 1) / (sum(found) + 1))
+
+    model = replace(model, passages=by_chance("scores"), texts=by_chance("added"))
+    found = sorted((chance(t["added"], t["words"], model.texts), t["toxic"]) for t in texts if t["added"])
     errors = best = 0
     cut = 1e-4
     for at, (p, toxic) in enumerate(found):

@@ -16,7 +16,7 @@ from pricewise.llm.language_id import fit_languages, language
 from pricewise.llm.license_scan import LICENSES, scan_licenses
 from pricewise.llm.packing import best_fit, pack_documents
 from pricewise.llm.tokens import TextEncoder
-from pricewise.llm.toxic_passages import ToxicModel, best_segments, chance, fit_toxicity, toxicity
+from pricewise.llm.toxic_passages import Chance, ToxicModel, WordScores, best_segments, chance, fit_toxicity, segments_of, toxicity
 from pricewise.llm.vector_search import nearest
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -111,11 +111,20 @@ def test_toxic_passages_of_held_out_texts(spark):
 
 
 def test_every_segment_of_a_text_counts():
-    model = ToxicModel({}, 0.1, density=0.001, decay=0.5)
-    rising = [chance([4.0] * n, 5_000, model) for n in (3, 6, 12, 24)]
+    clean = Chance(density=0.001, decay=0.5)
+    rising = [chance([4.0] * n, 5_000, clean) for n in (3, 6, 12, 24)]
     assert all(more < 0.1 * fewer for fewer, more in zip(rising, rising[1:], strict=False))
-    assert chance([4.0], 5_000, model) == pytest.approx(1 - np.exp(-5 * np.exp(-2)))
-    assert chance([], 5_000, model) == chance([0.1] * 3, 5_000, model) == 1.0
+    assert chance([4.0], 5_000, clean) == pytest.approx(1 - np.exp(-5 * np.exp(-2)))
+    assert chance([], 5_000, clean) == chance([0.1] * 3, 5_000, clean) == 1.0
+
+
+def test_passages_that_come_again_are_found():
+    scores = WordScores(ToxicModel({"grumpfish": 3.0, "snortling": 3.0}, 0.1))  # insults are made up for the test
+    passage = "grumpfish snortling"
+    segments, added, words = segments_of(f"{passage} {prose(1, 100)} {passage} {prose(2, 100)} {passage}", scores)
+    assert [(a, b) for a, b, _ in segments] == [(0, 2), (102, 104), (204, 206)] and words == 206
+    assert [s for *_, s in segments] == pytest.approx([5.8] * 3)
+    assert added == pytest.approx([5.8, 5.8 / 2, 5.8 / 3])
 
 
 def test_best_segments_against_every_segment():
