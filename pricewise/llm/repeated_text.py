@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.llm.common import BROADCAST_ROWS, landed, numbered
@@ -17,6 +17,9 @@ from pricewise.llm.common import BROADCAST_ROWS, landed, numbered
 STEP = 0x9E3779B97F4A7C15 | 1
 BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
+#: Strings of a long run that stay in one row, and that a task holds at once.
+PART, HELD = 20_000, 1_000_000
+
 
 @lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +102,13 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[list[int]]:
     return found
 
 
+def ranges(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each row of consecutive numbers in ``at``, and how many there are."""
+    at = np.sort(at)
+    new = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+    return at[new], np.diff(new, append=len(at))
+
+
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of spans, as spans that don't touch."""
     order = np.argsort(starts, kind="stable")
@@ -116,7 +126,7 @@ def _with_texts(docs: DataFrame, listed: DataFrame, number: str) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, number: str, length: int, crowd: int) -> DataFrame:
-    """``starts`` and ``ends`` of ranges of repeated strings in each numbered ``text`` that has any."""
+    """For each numbered ``text`` that has repeated strings, the ``first`` and the number ``n`` of those in a row."""
 
     def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -132,55 +142,68 @@ def repeated_spans(docs: DataFrame, number: str, length: int, crowd: int) -> Dat
     key = ["anchor", "content", "n"]
     contents = found.groupBy(key).agg(F.count("*").alias("times"), F.min(F.struct("row_no", "first")).alias("one"), F.max("again").alias("again"))
     contents = landed(contents, "repeated-contents")
-    shared = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.max("again").alias("any")).where("contents > 1 or any")
-    shared = shared.select("anchor", (F.col("contents") > crowd).alias("crowded"))
+    shared = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("n").alias("strings"), F.max("again").alias("any")).where("contents > 1 or any")
+    shared = shared.select("anchor", (F.col("strings") > crowd).alias("crowded"))
     # Runs of equal content repeat as a whole. Others with the same anchor may share some strings: one of each content is compared.
     compared = contents.join(shared, "anchor").select("one.row_no", F.struct(*key, "crowded", "one.first").alias("run"))
     compared = landed(compared.groupBy("row_no").agg(F.collect_list("run").alias("runs")), "repeated-compared")
 
     def take_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = [*key, "piece", "part", "strings"]
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for text, listed in zip(batch["text"], batch["runs"], strict=True):
                 hashes = StringHashes(text).all(length).view(np.int64) if any(r["crowded"] for r in listed) else None
                 for r in listed:
                     first, end = r["first"], r["first"] + r["n"]
-                    rows.append((r["anchor"], r["content"], r["n"], None, hashes[first:end]) if r["crowded"] else (r["anchor"], r["content"], r["n"], text[first : end + length - 1], None))
-            yield pd.DataFrame(rows, columns=[*key, "piece", "strings"])
+                    run = r["anchor"], r["content"], r["n"]
+                    if not r["crowded"]:
+                        rows.append((*run, text[first : end + length - 1], 0, None))
+                        continue
+                    for at in range(first, end, PART):
+                        rows.append((*run, None, at - first, hashes[at : min(at + PART, end)]))
+                        held += PART
+                        if held >= HELD:
+                            yield pd.DataFrame(rows, columns=names)
+                            rows, held = [], 0
+            yield pd.DataFrame(rows, columns=names)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for anchor, pieces in group.groupby("anchor"):
-            at = repeated_starts(pieces["piece"].tolist(), length)
-            rows += [(anchor, c, n, a) for c, n, a in zip(pieces["content"], pieces["n"], at, strict=True) if a]
-        return pd.DataFrame(rows, columns=[*key, "at"])
-
-    taken = _with_texts(long, compared, "row_no").select("text", "runs").mapInPandas(take_runs, "anchor long, content long, n int, piece binary, strings array<long>")
-    taken = landed(taken, "repeated-taken")
-    cells = taken.count() // 2_000 + 1
-    few = taken.where("piece is not null").select(*key, "piece", F.pmod(F.xxhash64("anchor"), F.lit(cells)).alias("cell"))
-    few = few.groupBy("cell").applyInPandas(compare, "anchor long, content long, n int, at array<int>")
-    # Crowded anchors are compared string by string, which spreads them over all tasks.
-    each = taken.where("strings is not null").select(*key, F.posexplode("strings").alias("at", "string"))
+            found = repeated_starts(pieces["piece"].tolist(), length)
+            for content, n, at in zip(pieces["content"], pieces["n"], found, strict=True):
+                rows += [(anchor, content, n, *some) for some in zip(*ranges(np.array(at, np.int64)), strict=True)]
+        return pd.DataFrame(rows, columns=[*key, "at", "many"])
+
+    taken = _with_texts(long, compared, "row_no").select("text", "runs")
+    taken = landed(taken.mapInPandas(take_runs, "anchor long, content long, n int, piece binary, part int, strings array<long>"), "repeated-taken")
+    few = taken.where("piece is not null")
+    cells = few.count() // 2_000 + 1
+    few = few.select(*key, "piece", F.pmod(F.xxhash64("anchor"), F.lit(cells)).alias("cell"))
+    few = few.groupBy("cell").applyInPandas(compare, "anchor long, content long, n int, at int, many int")
+    # Crowded anchors are compared string by string, which spreads them, and each long run, over all tasks.
+    each = taken.where("strings is not null").select(*key, "part", F.posexplode("strings").alias("at", "string"))
     twice = each.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
-    many = each.join(twice, "string").groupBy(key).agg(F.collect_list("at").alias("at"))
-    partly = few.unionByName(many)
+    row = F.col("at") - F.row_number().over(Window.partitionBy(*key, "part").orderBy("at"))
+    many = each.join(twice, "string").withColumn("row", row).groupBy(*key, "part", "row").agg(F.min("at").alias("at"), F.count("*").cast("int").alias("many"))
+    partly = few.unionByName(many.select(*key, (F.col("part") + F.col("at")).alias("at"), "many"))
 
-    whole = contents.where("times > 1").select(*key, F.lit(None).cast("array<int>").alias("at"))
+    whole = contents.where("times > 1").select(*key, F.lit(0).alias("at"), F.col("n").alias("many"))
     hits = whole.unionByName(partly.join(whole.select(key), key, "left_anti"))
-    return found.join(hits, key).groupBy("row_no").agg(F.collect_list(F.struct("first", "n", "at")).alias("hits"))
+    hit = F.struct((F.col("first") + F.col("at")).alias("first"), F.col("many").alias("n"))
+    return found.join(hits, key).groupBy("row_no").agg(F.collect_list(hit).alias("hits"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", crowd: int = 500) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", crowd: int = 50_000) -> DataFrame:
     """What is left of each text without the strings of ``length`` bytes that also start elsewhere.
 
     Texts are taken as UTF-8. Every byte that such a string covers goes,
     whether the other one is in the same text or not; overlaps count. Strings
     never run from one text into the next. Null texts count as empty, and
     repeated rows are copies of each other. An empty table gives an empty
-    result. Where more than ``crowd`` different contexts share an anchor,
-    their strings are compared by hash instead of by suffix order; the result
-    is the same.
+    result. Where more than ``crowd`` strings share an anchor, they are
+    compared by hash instead of by suffix order; the result is the same.
 
     Returns a row per document: the id, ``n_bytes``, the removed ``spans``
     (``start``, ``end``), ``n_removed`` and ``kept_sha256`` of the rest.
@@ -194,8 +217,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
             out = []
             for at, text, listed in zip(batch[number], batch["text"], batch["hits"], strict=True):
                 text = text.encode()
-                starts = np.concatenate([h["first"] + (np.arange(h["n"]) if h["at"] is None else np.asarray(h["at"])) for h in listed]).astype(np.int64)
-                starts, ends = merged(starts, starts + length)
+                starts, n = np.array([(h["first"], h["n"]) for h in listed], np.int64).T
+                starts, ends = merged(starts, starts + n + length - 1)
                 kept = b"".join(text[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(text)], strict=True))
                 out.append((at, [{"start": a, "end": b} for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], len(text) - len(kept), hashlib.sha256(kept).hexdigest()))
             yield pd.DataFrame(out, columns=[f.split()[0] for f in schema.split(", ")])

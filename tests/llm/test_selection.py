@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from corpus_rows import collected, no_documents, odd_documents, prose
 
+from pricewise.llm import repeated_text
 from pricewise.llm.components import components
 from pricewise.llm.exact_copies import exact_copies
 from pricewise.llm.hash_ring import assign_shards
@@ -74,7 +75,7 @@ def test_components_of_long_chains(spark):
     assert {r["node"]: r["root"] for r in components(links).collect()} == {k: 0 for k in range(1, 41)} | {k: 100 for k in range(101, 140)}
 
 
-@pytest.mark.parametrize("crowd", [500, 1])
+@pytest.mark.parametrize("crowd", [50_000, 500, 1])
 def test_repeated_text(docs, crowd):
     length = 100
     texts = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
@@ -91,6 +92,22 @@ def test_repeated_text(docs, crowd):
     assert Counter((r["doc_id"], r["n_bytes"], r["n_removed"], len(r["spans"]), r["kept_sha256"]) for r in got) == want
 
 
+def test_long_text_of_one_line_is_shared_out(spark, monkeypatch):
+    compare = repeated_text.repeated_starts
+
+    def of_few(pieces, length):
+        assert sum(len(p) - length + 1 for p in pieces) <= 50_000
+        return compare(pieces, length)
+
+    monkeypatch.setattr(repeated_text, "repeated_starts", of_few)
+    line, end = prose(60, 20) + "\n", prose(61, 200)
+    text = line * 1000 + end
+    rows = spark.createDataFrame([(1, text), (2, prose(62, 300))], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in collected(remove_repeats(rows))}
+    assert got[1]["spans"] == [{"start": 0, "end": 1000 * len(line)}] and got[2]["spans"] == []
+    assert got[1]["kept_sha256"] == hashlib.sha256(end.encode()).hexdigest()
+
+
 def test_shards_are_balanced_and_move_little(spark):
     rows = spark.range(4000).withColumnRenamed("id", "doc_id")
     eight, nine = ({r["doc_id"]: r["shard"] for r in assign_shards(rows, n, slack=0.25).collect()} for n in (8, 9))
