@@ -11,6 +11,7 @@ from pricewise.llm.common import id_fold
 from pricewise.llm.exact_copies import exact_copies
 from pricewise.llm.hash_ring import assign_shards
 from pricewise.llm.language_id import fit_languages, language
+from pricewise.llm.lattice import near_vectors
 from pricewise.llm.license_scan import scan_licenses
 from pricewise.llm.packing import pack_documents
 from pricewise.llm.repeated_text import remove_repeats
@@ -84,3 +85,8 @@ def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur again."""
     left = remove_repeats(spark.read.parquet(f"{base_dir}/documents.parquet"))
     return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near duplicates of each vector among those with its label."""
+    return near_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
