@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricewise.llm.suffixes import Suffixes, intervals
 
 #: Words, and pairs of suffixes, that a task works on at once; a longer text is taken alone.
-WORDS, PAIRS = 1_000_000, 4_000_000
+WORDS, PAIRS = 50_000, 4_000_000
 
 
 def ending_squares(text: Suffixes, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
