@@ -144,6 +144,15 @@ def table_name_for(prefix: str, value: str) -> str:
     return f"{prefix}_{re.sub(r'[^0-9a-z]+', '_', value.lower()).strip('_')}"
 
 
+def region_table_names(prefix: str, regions: list[str]) -> dict[str, str]:
+    """The catalog table of each region; two regions that would share one are
+    an error, because the second would replace the first."""
+    names = {region: table_name_for(prefix, region) for region in regions}
+    if len(set(names.values())) < len(names):
+        raise ValueError(f"regions share a table name: {sorted(names)}")
+    return names
+
+
 def publish_table(df: DataFrame, name: str, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Create or replace catalog table ``name`` stored at ``path``. A fresh
     path per run avoids clashing with a folder left by an earlier session."""
@@ -188,8 +197,7 @@ def publish_regions_job(spark: SparkSession, base_dir: str, prefix: str = "price
     landed = spark.read.parquet(f"{root}/landed")
     regions = [r[0] for r in landed.select("region").distinct().orderBy("region").collect()]
     counts = []
-    for region in regions:
-        name = table_name_for(prefix, region)
+    for region, name in region_table_names(prefix, regions).items():
         rows = CL.sanitize_columns(
             landed.where(F.col("region") == region).withColumnRenamed("price", "standard_charge_negotiated_dollar")
         )

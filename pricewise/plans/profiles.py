@@ -22,7 +22,7 @@ from pricewise.plans.canonical import (
 )
 from pricewise.plans.reports import fold_sql
 from pricewise.session import broadcast_if_small
-from pricewise.sources.tables import read_table
+from pricewise.sources.tables import file_columns, read_table
 
 
 def coerce_price_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,10 +95,11 @@ GROUP BY setting
 
 
 def sanitize_column_names_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Safe names for the columns of both raw layouts, flagging collisions."""
+    """Safe names for the columns that the files of both raw layouts have,
+    flagging those that would share a name when saved."""
     rows = []
     for table in ("charge_lines", "charge_extracts"):
-        cols = read_table(spark, base_dir, table).columns
+        cols = file_columns(spark, base_dir, table)
         safe = [CL.safe_name(c) for c in cols]
         rows += [(table, i + 1, c, s, safe.count(s) > 1) for i, (c, s) in enumerate(zip(cols, safe))]
     schema = "table_name string, position int, column_name string, safe_name string, collision boolean"

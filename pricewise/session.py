@@ -50,6 +50,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{own}/{job}/{uuid.uuid4().hex}"
 
 
+def landed(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written under :func:`run_folder` and read back, so that several
+    reports of it share one pass over their source and a lost executor repeats
+    none of it."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when a bounded count proves it small.
 

@@ -151,3 +151,9 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema (no inference)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+
+
+def file_columns(spark: SparkSession, base_dir: str, name: str) -> list[str]:
+    """The column names that the files of one landed table really have, in
+    order; what later files add comes last."""
+    return spark.read.option("mergeSchema", True).parquet(table_path(base_dir, name)).columns

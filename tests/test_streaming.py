@@ -1,6 +1,7 @@
 """Streams resume after a stop without loss or double counting."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -75,7 +76,7 @@ def test_streamed_lookup_equals_batch(spark, small_dir):
     os.makedirs(live)
     _split(small_dir, live, "price_searches", 3, "logged_at")
     for t in ("charge_lines", "charge_extracts", "price_files", "hospitals"):
-        os.link(f"{small_dir}/{t}.parquet", os.path.join(live, f"{t}.parquet"))
+        shutil.copy(f"{small_dir}/{t}.parquet", live)
     SL.run_lookup_stream(spark, live, tmp)
     got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp}/answers").select(*SL.ANSWER_COLUMNS).collect())
     batch = batch_price_lookup(canonical(spark, small_dir), read_table(spark, small_dir, "price_searches"))
