@@ -86,8 +86,8 @@ def _first_delivered(lines: DataFrame, table: DataFrame, batch_id: int) -> DataF
 
 
 def _write_batch(lines: DataFrame, path: str, batch_id: int) -> None:
-    """Writes a folder per hospital; a large hospital is spread over several tasks."""
-    by_hospital = lines.repartitionByRange("hospital_id", *KEY)
+    """Writes a folder per hospital; adaptive execution spreads a large hospital over several tasks."""
+    by_hospital = lines.hint("rebalance", "hospital_id")
     by_hospital.write.mode("overwrite").partitionBy("hospital_id").parquet(f"{path}/batch={batch_id}")
 
 
@@ -115,13 +115,13 @@ def take_batch(tables: PriceTables, base_dir: str) -> Callable[[DataFrame, int],
         changed = current_files(stocked, price_files).join(stocked.where(F.col("batch") == batch_id), "file_id", "left_semi")
         changed = broadcast_if_small(changed.select("hospital_id", "file_id"))
         rows = tables.accepted().where(F.col("batch") <= batch_id).join(changed, ["hospital_id", "file_id"], "left_semi").drop("batch")
-        rows = rows.repartitionByRange("hospital_id", *KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows = rows.hint("rebalance", "hospital_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         rows.partitionBy("hospital_id").parquet(tables.path("current"))
 
         # A hospital's earlier file may have been another region's.
         regions = price_files.join(changed, "hospital_id", "left_semi").select("region").distinct()
         prices = tables.current().join(broadcast_if_small(regions), "region", "left_semi")
-        prices = prices.select(*CANONICAL_COLUMNS, F.col("region").alias("of_region")).repartitionByRange("of_region", *KEY)
+        prices = prices.select(*CANONICAL_COLUMNS, F.col("region").alias("of_region")).hint("rebalance", "of_region")
         prices.write.mode("overwrite").partitionBy("of_region").parquet(f"{tables.path('regions')}/batch={batch_id}")
 
     return take
