@@ -18,7 +18,7 @@ from pricewise.functions.prices import mean, round2
 from pricewise.functions.text import fold_text, strip_ws
 from pricewise.operators.cleaning import semi_join_values
 from pricewise.operators.ordering import exact_quantiles, top_k_per_group
-from pricewise.session import broadcast_if_small
+from pricewise.session import broadcast_if_small, landed
 
 
 def _keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -110,39 +110,20 @@ def top_payers(summary: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def full_grid(
-    cells: DataFrame,
-    row_key: str,
-    col_key: str,
-    value: str,
-    fill: Column,
-    row_keys: DataFrame,
-    col_values: Sequence[str],
-) -> DataFrame:
-    """Long form of the complete ``row_key`` x ``col_key`` matrix.
+def full_grid(cells: DataFrame, row_key: str, col_key: str, value: str, fill: Column, rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Long form of the complete ``row_key`` x ``col_key`` matrix over the
+    names in ``rows`` and ``columns``, with ``fill`` for empty cells.
 
-    The present cells are pivoted on the known column values (one column per
-    value, so no cross join) and unfolded again, with ``fill`` for empty cells.
-    ``row_keys`` holds every row key, including those without any cell.
+    Each row name is unfolded with the list of column names, which a subquery
+    collects once, so the plan is the same for any number of them.
     """
-    values = list(col_values)
-    if not values:
-        return cells.select(row_key, col_key, value).limit(0)
-    wide = cells.groupBy(row_key).pivot(col_key, values).agg(F.first(value))
-    wide = wide.toDF(row_key, *[f"_v{i}" for i in range(len(values))])
-    grid = row_keys.select(row_key).distinct().join(wide, row_key, "left")
-    entries = F.array(
-        *[
-            F.struct(F.lit(v).alias(col_key), F.coalesce(F.col(f"_v{i}"), fill).alias(value))
-            for i, v in enumerate(values)
-        ]
-    )
-    return grid.select(row_key, F.inline(entries))
+    names = columns.agg(F.collect_set(col_key)).scalar()
+    grid = rows.select(row_key).distinct().select(row_key, F.explode(names).alias(col_key))
+    return grid.join(cells, [row_key, col_key], "left").select(row_key, col_key, F.coalesce(value, fill).alias(value))
 
 
 def _distinct_values(df: DataFrame, col: str) -> list[str]:
-    # Pivot headers: a bounded list of column labels, capped by Spark's
-    # spark.sql.pivotMaxValues like any pivot.
+    """Pivot headers: the wide form has one column for each."""
     return [r[0] for r in df.select(col).distinct().orderBy(col).collect()]
 
 
@@ -167,26 +148,20 @@ def payer_hospital_avg_wide(canon: DataFrame, hospitals: Sequence[str] | None =
 def payer_hospital_counts(canon: DataFrame) -> DataFrame:
     """Full payer x hospital grid of distinct code counts, 0 where none."""
     keyed = _keyed(canon, ["payer_name", "hospital_name"])
-    parts = price_parts(keyed, ["payer_name", "hospital_name", "cpt_code"])
+    parts = landed(price_parts(keyed, ["payer_name", "hospital_name", "cpt_code"]), "payer-hospital-codes")
     cells = parts.groupBy("payer_name", "hospital_name").agg(F.count_distinct("cpt_code").alias("cpt_count"))
-    return full_grid(
-        cells, "payer_name", "hospital_name", "cpt_count", F.lit(0).cast("long"),
-        parts, _distinct_values(parts, "hospital_name"),
-    )
+    return full_grid(cells, "payer_name", "hospital_name", "cpt_count", F.lit(0).cast("long"), parts, parts)
 
 
 def payer_hospital_matrix(canon: DataFrame) -> DataFrame:
     """Full payer x hospital grid of ``mean (codes)`` display cells, computed
     from one aggregate of both measures."""
     keyed = _keyed(canon, ["payer_name", "hospital_name"])
-    parts = price_parts(keyed, ["payer_name", "hospital_name", "cpt_code"])
+    parts = landed(price_parts(keyed, ["payer_name", "hospital_name", "cpt_code"]), "payer-hospital-codes")
     cells = parts.groupBy("payer_name", "hospital_name").agg(
         format_price_count(round2(mean_of_parts()), F.count_distinct("cpt_code")).alias("cell")
     )
-    return full_grid(
-        cells, "payer_name", "hospital_name", "cell", F.lit("0.0 (0)"),
-        parts, _distinct_values(parts, "hospital_name"),
-    )
+    return full_grid(cells, "payer_name", "hospital_name", "cell", F.lit("0.0 (0)"), parts, parts)
 
 
 def treatment_hospital_avg(canon: DataFrame) -> DataFrame:
@@ -418,10 +393,7 @@ def code_coverage_by_hospital(canon: DataFrame, procedure_codes: DataFrame) -> D
     listed = priced.join(broadcast_if_small(cat), "cpt_code").groupBy("hospital_name", "category").agg(
         F.count_distinct("cpt_code").alias("listed")
     )
-    grid = full_grid(
-        listed, "hospital_name", "category", "listed", F.lit(0).cast("long"),
-        named, _distinct_values(cat, "category"),
-    )
+    grid = full_grid(listed, "hospital_name", "category", "listed", F.lit(0).cast("long"), named, cat)
     return grid.join(broadcast_if_small(sizes), "category").select(
         "hospital_name",
         "category",
@@ -507,10 +479,13 @@ def price_anomaly_flags(canon: DataFrame, min_rows: int = 5, threshold: float =
 
 def lowest_prices(canon: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` cheapest rows per CPT code, unpriced rows last; exact
-    re-deliveries (same file and line) count once."""
-    rows = canon.where(F.col("cpt_code").isNotNull()).dropDuplicates(["file_id", "line_no"])
+    re-deliveries (same file and line) count once.
+
+    Re-deliveries share a rank, so rows are cut before they are deduplicated."""
     order = [F.asc_nulls_last("price"), F.asc("file_id"), F.asc("line_no")]
-    return top_k_per_group(rows, ["cpt_code"], order, k).select(
+    rank = F.dense_rank().over(Window.partitionBy("cpt_code").orderBy(*order))
+    rows = canon.where(F.col("cpt_code").isNotNull()).withColumn("rank", rank).where(F.col("rank") <= k)
+    return rows.dropDuplicates(["cpt_code", "rank"]).select(
         "cpt_code", F.col("rank").cast("int").alias("rank"), "file_id", "line_no", "hospital_name", "price"
     )
 

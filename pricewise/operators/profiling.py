@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.operators.ordering import positions
+from pricewise.session import BROADCAST_MAX_ROWS
 
 
 def _stack(pairs: Sequence[tuple[str, Column]], name_col: str, value_col: str) -> Column:
@@ -77,21 +78,27 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w))
 
 
+def fingerprint(cols: Sequence[str], name: str) -> list[Column]:
+    """Two 64-bit hashes, ``name`` with 1 and 2, that tell rows apart by
+    ``cols`` in place of the values themselves. NULL equals NULL only."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in cols])
+    return [F.xxhash64(F.lit(k), nulls, *cols).alias(f"{name}{k}") for k in (1, 2)]
+
+
 def duplicate_counts(df: DataFrame, key: str, ignore: Sequence[str]) -> DataFrame:
     """Per ``key`` value: rows, exact copies (rows minus distinct rows) and
     content copies (the same, ignoring the ``ignore`` columns, so a line
-    repeated under a new line number counts). NULL equals NULL."""
-    cols = df.columns
-    exact = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    content_cols = [c for c in cols if c not in ignore]
-    content = exact.groupBy(*content_cols).agg(F.sum("_c").alias("_c"))
-    e = exact.groupBy(key).agg(F.sum("_c").alias("rows"), F.count(F.lit(1)).alias("_distinct"))
-    c = content.groupBy(key).agg(F.count(F.lit(1)).alias("_content"))
-    return e.join(c, key).select(
-        key,
-        "rows",
-        (F.col("rows") - F.col("_distinct")).alias("exact_copies"),
-        (F.col("rows") - F.col("_content")).alias("content_copies"),
+    repeated under a new line number counts). NULL equals NULL.
+
+    Rows shrink to fingerprints in the scan, so no text is shuffled."""
+    content = [c for c in df.columns if c not in ignore]
+    prints = df.select(key, *fingerprint(df.columns, "_row"), *fingerprint(content, "_content"))
+    exact = prints.groupBy(*prints.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    alike = exact.groupBy(key, "_content1", "_content2").agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_exact"))
+    return alike.groupBy(key).agg(
+        F.sum("_rows").alias("rows"),
+        (F.sum("_rows") - F.sum("_exact")).alias("exact_copies"),
+        (F.sum("_rows") - F.count(F.lit(1))).alias("content_copies"),
     )
 
 
@@ -106,8 +113,12 @@ def first_seen(df: DataFrame, col: str, order: Sequence[str]) -> DataFrame:
 
 
 def sample_exact(df: DataFrame, n: int, seed: int, keys: Sequence[str]) -> DataFrame:
-    """Exactly ``n`` rows (or all when fewer), chosen by the MD5 of
-    ``seed:key1:key2...`` and then the keys. The choice depends only on the
-    data, never on partitioning; the plan is a per-partition top-n."""
+    """Exactly ``n`` rows (or all when fewer) with distinct ``keys``, chosen by
+    the MD5 of ``seed:key1:key2...`` and then the keys. The choice depends only
+    on the data, never on partitioning. Keys are chosen first, so that only
+    the rows drawn are carried along with their other columns."""
     h = F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.col(k).cast("string") for k in keys]))
-    return df.orderBy(h, *keys).limit(n)
+    drawn = df.select(*keys).distinct().orderBy(h, *keys).limit(n)
+    if n <= BROADCAST_MAX_ROWS:
+        drawn = F.broadcast(drawn)
+    return df.join(drawn, list(keys), "left_semi").dropDuplicates(list(keys))

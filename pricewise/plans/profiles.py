@@ -130,7 +130,7 @@ SAMPLE_SEED = 1
 
 
 def _sampled(canon: DataFrame, n: int, seed: int) -> DataFrame:
-    return P.sample_exact(canon.dropDuplicates(["file_id", "line_no"]), n, seed, ["file_id", "line_no"])
+    return P.sample_exact(canon, n, seed, ["file_id", "line_no"])
 
 
 def profile_distinct_job(spark: SparkSession, base_dir: str) -> DataFrame:

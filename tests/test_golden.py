@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricewise.functions.prices import parse_price
 from pricewise.operators import analytics as A
 from pricewise.operators import lookup as L
+from pricewise.operators.pages import page_bounds
 from pricewise.operators.profiling import duplicate_counts
 
 ROWS = [
@@ -91,7 +92,7 @@ def test_malformed_expression_is_an_error(canon):
 
 @pytest.mark.parametrize("n,page,expected", [(0, 1, (1, 1)), (20, 1, (1, 1)), (21, 5, (2, 2)), (21, 0, (2, 1))])
 def test_page_bounds(n, page, expected):
-    assert L.page_bounds(n, page) == expected
+    assert page_bounds(n, page) == expected
 
 
 def test_payer_region_wide_matches_long_form(canon):
