@@ -215,7 +215,7 @@ def region_price_distribution(canon: DataFrame, cap: float = 1000.0) -> DataFram
     """Box-plot numbers per region for prices up to ``cap``: exact quartiles,
     whiskers (furthest prices within 1.5 IQR of the box) and outlier count."""
     rows = canon.where(F.col("region").isNotNull() & (F.col("price") <= cap)).select("region", "price")
-    hist = rows.groupBy("region", "price").agg(F.count(F.lit(1)).alias("c"))
+    hist = landed(rows.groupBy("region", "price").agg(F.count(F.lit(1)).alias("c")), "region-prices")
     q = exact_quantiles(hist, ["region"], "price", {"q1": 0.25, "median": 0.5, "q3": 0.75}, weight="c")
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
