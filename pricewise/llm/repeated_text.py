@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.llm.common import BROADCAST_ROWS, landed, numbered
+from pricewise.llm.suffixes import Suffixes
 
 #: Multiplier and byte values of the string hashes.
 STEP = 0x9E3779B97F4A7C15 | 1
@@ -82,31 +83,44 @@ def runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     return anchors, hashes.between(first, first + count + length - 1), first, count, again
 
 
-def repeated_starts(pieces: list[bytes], length: int) -> list[list[int]]:
-    """Where in each piece a string of ``length`` bytes starts that also starts elsewhere in them.
+def repeat_groups(pieces: list[bytes], length: int) -> Iterator[tuple[int, list[tuple[int, int]], int]]:
+    """The maximal repeats of ``length`` bytes or more in ``pieces``: how long each is, and all (piece, start) where it stands.
 
-    All suffixes of at least that length are put in order. Neighbours whose
-    common prefix reaches it form one interval, the occurrences of a repeat.
+    Suffixes are put in order with the number of bytes that neighbours have in
+    common. A scan with a stack finds the intervals of suffixes that start
+    alike; the shortest come after the longer ones in them. Such an interval is
+    a repeat that can't be longer to the right. It can't be longer to the left
+    either if two of its suffixes follow on different bytes. The third value
+    is how many of the places, the first ones, aren't in a longer repeat that
+    starts there.
     """
-    suffixes = [(text[at : at + length], k, at) for k, text in enumerate(pieces) for at in range(len(text) - length + 1)]
-    suffixes.sort()
-    found = [[] for _ in pieces]
-    before, start = None, 0
-    for place, (prefix, k, at) in enumerate(suffixes):
-        if prefix != before:
-            before, start = prefix, place
-            continue
-        if place == start + 1:
-            found[suffixes[start][1]].append(suffixes[start][2])
-        found[k].append(at)
-    return found
-
-
-def ranges(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first of each row of consecutive numbers in ``at``, and how many there are."""
-    at = np.sort(at)
-    new = np.flatnonzero(np.diff(at, prepend=-2) > 1)
-    return at[new], np.diff(new, append=len(at))
+    ends = np.cumsum([len(p) + 1 for p in pieces])
+    symbols = np.frombuffer(b"".join(p + b"\0" for p in pieces), np.uint8).astype(np.int64)
+    symbols[ends - 1] = 256 + np.arange(len(pieces))
+    found = Suffixes(symbols)
+    if found.common.max() < length:
+        return
+    # The end of the piece before, a symbol that no other piece has, stands left of a piece's first byte.
+    left = symbols[found.order - 1]
+    changes = np.cumsum(np.append(0, left[1:] != left[:-1]))
+    piece = np.searchsorted(ends, found.order, side="right")
+    start = found.order - np.append(0, ends[:-1])[piece]
+    longer = np.zeros(len(symbols), bool)
+    open_: list[tuple[int, int]] = []
+    places = np.flatnonzero(found.common >= length)
+    # Only places with enough in common, and the one after each row of them, can open or close an interval.
+    for at in np.union1d(places, places + 1).tolist():
+        common = int(found.common[at]) if at < len(symbols) else 0
+        first = at - 1
+        while open_ and open_[-1][0] > common:
+            size, first = open_.pop()
+            if changes[at - 1] > changes[first]:
+                known = longer[first:at]
+                order = first + np.argsort(known, kind="stable")
+                yield size, list(zip(piece[order].tolist(), start[order].tolist(), strict=True)), int(len(known) - known.sum())
+                longer[first:at] = True
+        if common >= length and (not open_ or open_[-1][0] < common):
+            open_.append((common, first))
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,9 +185,12 @@ def repeated_spans(docs: DataFrame, number: str, length: int, crowd: int) -> Dat
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for anchor, pieces in group.groupby("anchor"):
-            found = repeated_starts(pieces["piece"].tolist(), length)
-            for content, n, at in zip(pieces["content"], pieces["n"], found, strict=True):
-                rows += [(anchor, content, n, *some) for some in zip(*ranges(np.array(at, np.int64)), strict=True)]
+            spans = [(k, at, at + size - length + 1) for size, places, new in repeat_groups(pieces["piece"].tolist(), length) for k, at in places[:new]]
+            piece, starts, ends = np.array(spans, np.int64).reshape(-1, 3).T
+            for k in np.unique(piece).tolist():
+                one = pieces.iloc[k]
+                for first, end in zip(*merged(starts[piece == k], ends[piece == k]), strict=True):
+                    rows.append((anchor, one["content"], one["n"], first, end - first))
         return pd.DataFrame(rows, columns=[*key, "at", "many"])
 
     taken = _with_texts(long, compared, "row_no").select("text", "runs")
@@ -184,9 +201,10 @@ def repeated_spans(docs: DataFrame, number: str, length: int, crowd: int) -> Dat
     few = few.groupBy("cell").applyInPandas(compare, "anchor long, content long, n int, at int, many int")
     # Crowded anchors are compared string by string, which spreads them, and each long run, over all tasks.
     each = taken.where("strings is not null").select(*key, "part", F.posexplode("strings").alias("at", "string"))
-    twice = each.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
+    # Equal strings have equal anchors, so both hashes together tell strings apart.
+    twice = each.groupBy("anchor", "string").agg(F.count("*").alias("times")).where("times > 1").drop("times")
     row = F.col("at") - F.row_number().over(Window.partitionBy(*key, "part").orderBy("at"))
-    many = each.join(twice, "string").withColumn("row", row).groupBy(*key, "part", "row").agg(F.min("at").alias("at"), F.count("*").cast("int").alias("many"))
+    many = each.join(twice, ["anchor", "string"]).withColumn("row", row).groupBy(*key, "part", "row").agg(F.min("at").alias("at"), F.count("*").cast("int").alias("many"))
     partly = few.unionByName(many.select(*key, (F.col("part") + F.col("at")).alias("at"), "many"))
 
     whole = contents.where("times > 1").select(*key, F.lit(0).alias("at"), F.col("n").alias("many"))

@@ -1,6 +1,7 @@
 """Copies, near copies, repeated text, shards and the mix, each against a plain version."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -75,6 +76,30 @@ def test_components_of_long_chains(spark):
     assert {r["node"]: r["root"] for r in components(links).collect()} == {k: 0 for k in range(1, 41)} | {k: 100 for k in range(101, 140)}
 
 
+def repeats_of(pieces, length):
+    """The strings that stand in several places, not all of which follow on, or come before, the same byte."""
+    places = defaultdict(set)
+    for k, p in enumerate(pieces):
+        for i in range(len(p)):
+            for end in range(i + length, len(p) + 1):
+                places[p[i:end]].add((k, i))
+    for text, at in places.items():
+        before = {pieces[k][i - 1 : i] or (k, "start") if i else (k, "start") for k, i in at}
+        after = {pieces[k][i + len(text) : i + len(text) + 1] or (k, "end") for k, i in at}
+        if min(len(at), len(before), len(after)) > 1:
+            yield len(text), frozenset(at)
+
+
+def test_groups_of_maximal_repeats():
+    rng = random.Random(4)
+    for _ in range(300):
+        pieces = [bytes(rng.choices(b"abc"[: rng.randint(1, 3)], k=rng.randint(1, 14))) for _ in range(rng.randint(1, 4))]
+        found = list(repeated_text.repeat_groups(pieces, 3))
+        assert Counter((size, frozenset(at)) for size, at, _ in found) == Counter(repeats_of(pieces, 3))
+        covered = [{(k, b) for size, at, new in found for k, i in (at[:new] if first else at) for b in range(i, i + size)} for first in (True, False)]
+        assert covered[0] == covered[1]
+
+
 @pytest.mark.parametrize("crowd", [50_000, 500, 1])
 def test_repeated_text(docs, crowd):
     length = 100
@@ -93,13 +118,13 @@ def test_repeated_text(docs, crowd):
 
 
 def test_long_text_of_one_line_is_shared_out(spark, monkeypatch):
-    compare = repeated_text.repeated_starts
+    compare = repeated_text.repeat_groups
 
     def of_few(pieces, length):
         assert sum(len(p) - length + 1 for p in pieces) <= 50_000
         return compare(pieces, length)
 
-    monkeypatch.setattr(repeated_text, "repeated_starts", of_few)
+    monkeypatch.setattr(repeated_text, "repeat_groups", of_few)
     line, end = prose(60, 20) + "\n", prose(61, 200)
     text = line * 1000 + end
     rows = spark.createDataFrame([(1, text), (2, prose(62, 300))], "doc_id long, text string")
