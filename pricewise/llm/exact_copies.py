@@ -42,11 +42,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     same_length = heads.groupBy("length").agg(F.sum("n").alias("of_length")).where("of_length > 1")
     open_heads = heads.where("n > 1").join(same_length, "length", "left_semi").select("length", "head", F.lit(True).alias("open"))
 
-    # Beyond the bound nearly every text has a partner, so all are hashed and no text is moved to find out.
-    if open_heads.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        measured = measured.join(F.broadcast(open_heads), ["length", "head"], "left")
-    else:
-        measured = measured.withColumn("open", F.lit(True))
+    # Beyond the bound the texts are shuffled to find out which of them are open.
+    few = open_heads.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    measured = measured.join(F.broadcast(open_heads) if few else open_heads, ["length", "head"], "left")
     digest = F.sha2("plain", 256)
     rows = measured.select(
         "id",

@@ -35,8 +35,33 @@ SHINGLE = 5
 WORD = r"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)"
 
 
+#: Where a licence stands in a text.
+MATCH = "struct<license:string,containment:double,first:int,end:int>"
+
+
+def shingled(text: Column, words: int = SHINGLE) -> Column:
+    """A hash of each five, or ``words``, words in a row, in lower case."""
+    found = F.regexp_extract_all(F.lower(text), F.lit(WORD))
+    # The words are bound to a variable, or they would be looked for again at each place.
+    hashes = lambda all_words: F.transform(
+        F.sequence(F.lit(1), F.size(all_words) - (words - 1)), lambda at: F.xxhash64(*(F.get(all_words, at + (k - 1)) for k in range(words)))
+    )
+    return F.transform(F.array(found), lambda all_words: F.when(F.size(all_words) >= words, hashes(all_words)).otherwise(F.array().cast("array<bigint>")))[0]
+
+
+def short_notices(text: Column, notices: DataFrame) -> Column:
+    """The matches of templates that have less than five words: such a template is one shingle of its own length."""
+    size = F.size(F.regexp_extract_all(F.lower("text"), F.lit(WORD)))
+    found = []
+    for words in range(1, SHINGLE):
+        for r in notices.where(size == words).select("license", shingled(F.col("text"), words)[0].alias("own")).collect():
+            first = F.array_position(shingled(text, words), F.lit(r["own"])).cast("int") - 1
+            found.append(F.struct(F.lit(r["license"]), F.lit(1.0), first, first + words).cast(MATCH))
+    return F.filter(F.array(*found).cast(f"array<{MATCH}>"), lambda match: match["first"] >= 0)
+
+
 def with_shingles(rows: DataFrame) -> DataFrame:
-    """``text`` replaced by ``shingles``, a hash of each five words in a row, in lower case."""
+    """``text`` replaced by its ``shingles``."""
     words = rows.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD)))
     at = lambda word, i: F.xxhash64(word, *(F.get("words", i + k) for k in range(1, SHINGLE)))
     starts = F.greatest(F.size("words") - (SHINGLE - 1), F.lit(0))
@@ -63,22 +88,23 @@ def scan_licenses(
     without a single shingle of a template can't share a band with one and
     are left out before.
 
-    Templates need five words. Returns a row per document: the id and
+    Templates of less than five words are found where they stand word for word.
+    Returns a row per document: the id and
     ``matches`` (``license``, ``containment``, and the words from ``first`` to
     before ``end`` of the best window), empty if there are none, as for null,
     empty and short texts. Repeated rows are reported each. An empty table
     gives an empty result.
     """
     spark = docs.sparkSession
-    known = with_shingles(small_table(spark, [(name, text) for name, text in templates], "license string, text string"))
-    known = [(r["license"], sorted(set(r["shingles"]))) for r in known.collect() if r["shingles"]]
-    every = F.array(*[F.lit(s) for s in sorted({s for _, shingles in known for s in shingles})])
+    notices = small_table(spark, [(name, text) for name, text in templates], "license string, text string")
+    known = [(r["license"], sorted(set(r["shingles"]))) for r in with_shingles(notices).collect() if r["shingles"]]
+    every = F.array(*[F.lit(s) for s in sorted({s for _, shingles in known for s in shingles})]).cast("array<bigint>")
 
     texts = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row_no"), F.col(text_col).alias("text"))
-    texts = with_shingles(texts)
+    texts = with_shingles(texts.withColumn("notices", short_notices(F.col("text"), notices)))
     texts = landed(texts.withColumn("shingles", F.when(F.arrays_overlap("shingles", every), F.col("shingles"))), "license-texts")
 
-    found = []
+    found = [texts.select("row_no", F.inline("notices"))]
     sizes = {1 << (len(shingles) - 1).bit_length() for _, shingles in known}
     for size in sorted(sizes):
         members = [(name, shingles) for name, shingles in known if 1 << (len(shingles) - 1).bit_length() == size]
@@ -108,5 +134,5 @@ def scan_licenses(
     matches = matches.groupBy("row_no", "license").agg(best).groupBy("row_no").agg(
         F.sort_array(F.collect_list(F.struct("license", "best.containment", "best.first", "best.end"))).alias("matches")
     )
-    none = F.array().cast("array<struct<license:string,containment:double,first:int,end:int>>")
+    none = F.array().cast(f"array<{MATCH}>")
     return texts.select("id", "row_no").join(matches, "row_no", "left").select(F.col("id").alias(id_col), F.coalesce("matches", none).alias("matches"))

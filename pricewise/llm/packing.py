@@ -10,9 +10,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.common import ranked, small_table
+from pricewise.llm.common import landed, ranked
 from pricewise.llm.tokens import encoder
 
+#: Pieces of one length that look for their sequences together.
+RANKS = 4096
+
 PIECES = "id {id}, piece int, start long, length long, ids_crc32 long"
 
 
@@ -114,8 +117,11 @@ def pack_documents(
     placed, lengths = ranked(pieces, "length", key, "packing")
     counts = {r["length"]: r["n"] for r in lengths.collect()}
     capacity = (sequence, most_documents or sequence, most_attention or sequence * sequence)
-    plan = small_table(docs.sparkSession, best_fit(counts, capacity, weights), "of long, first long, end long, from_sequence long, offset long")
-    inside = (F.col("length") == F.col("of")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end"))
-    return placed.join(F.broadcast(plan), inside).select(
+    plan = pd.DataFrame(best_fit(counts, capacity, weights), columns=["length", "first", "end", "from_sequence", "offset"], dtype="int64")
+    # The plan grows with the variety of lengths, so Spark decides by its size how to join it. Blocks of ranks make that an equality.
+    plan = landed(docs.sparkSession.createDataFrame(plan, "length long, first long, end long, from_sequence long, offset long"), "packing-plan")
+    plan = plan.withColumn("block", F.explode(F.sequence(F.expr(f"first div {RANKS}"), F.expr(f"(end - 1) div {RANKS}"))))
+    inside = (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end"))
+    return placed.withColumn("block", F.expr(f"rank div {RANKS}")).join(plan, ["length", "block"]).where(inside).select(
         F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32", (F.col("from_sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset"
     )

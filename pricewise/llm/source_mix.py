@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewise.llm.common import WORD, cell_of, hash_key, landed
+from pricewise.llm.common import WORD, cell_of, free_name, hash_key, landed
 
 #: Ranges of the random key whose sizes are summed before any row is ordered.
 CELLS = 4096
@@ -112,9 +112,10 @@ def with_copies(docs: DataFrame, cuts: DataFrame, id_col: str = "doc_id", source
     The document at a source's cut is taken whole if any of it is. Only the
     small table of cuts is joined, so no text is shuffled.
     """
-    cuts = cuts.select(F.col("source").alias("_s"), F.col("epochs").alias("_epochs"), F.col("cut_key").alias("_cut"), F.col("cut_words").alias("_words"))
+    source, epochs, cut, words, copy = (free_name(docs, name) for name in ("cut_source", "cut_epochs", "cut_key", "cut_words", "copy_no"))
+    cuts = cuts.select(F.col("source").alias(source), F.col("epochs").alias(epochs), F.col("cut_key").alias(cut), F.col("cut_words").alias(words))
     key = hash_key(docs[id_col])
-    once_more = (key < F.col("_cut")) | ((key == F.col("_cut")) & (F.col("_words") > 0))
-    times = (F.col("_epochs") + F.coalesce(once_more, F.lit(False)).cast("int")).cast("int")
-    joined = docs.join(cuts, docs[source_col].eqNullSafe(F.col("_s")))
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times))).select(*[docs[f"`{c}`"] for c in docs.columns])
+    once_more = (key < F.col(cut)) | ((key == F.col(cut)) & (F.col(words) > 0))
+    times = (F.col(epochs) + F.coalesce(once_more, F.lit(False)).cast("int")).cast("int")
+    joined = docs.join(cuts, docs[source_col].eqNullSafe(F.col(source)))
+    return joined.withColumn(copy, F.explode(F.array_repeat(F.lit(1), times))).select(*[docs[f"`{c}`"] for c in docs.columns])

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from corpus_rows import collected, no_documents, odd_documents, prose
 
+from pricewise.llm import exact_copies as exact_copies_module
 from pricewise.llm import repeated_text
 from pricewise.llm.components import components
 from pricewise.llm.exact_copies import exact_copies
@@ -39,6 +40,14 @@ def test_exact_copies(docs):
     assert sum(r["kept"] for r in got) == len(groups)
 
 
+@pytest.mark.parametrize("bound", [0, 1_000_000])
+def test_digests_on_both_sides_of_the_broadcast_bound(docs, monkeypatch, bound):
+    monkeypatch.setattr(exact_copies_module, "BROADCAST_ROWS", bound)
+    texts = Counter(re.sub(r"[\x20\x09-\x0D]", "", r["text"] or "") for r in docs.collect())
+    got = collected(exact_copies(docs))
+    assert Counter(r["text_sha256"] for r in got if r["text_sha256"]) == {hashlib.sha256(t.encode()).hexdigest(): n for t, n in texts.items() if n > 1}
+
+
 def fingerprint_of(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[k : k + 4]) for k in range(max(1, len(words) - 3))] if words else []
@@ -162,3 +171,16 @@ def test_mix_meets_its_targets(docs):
         assert group[0]["target"] <= 3 * group[0]["source_size"] + 1e-6
         assert all(r["taken"] <= 3 * r["size"] for r in group)
     assert with_copies(docs, cuts).columns == docs.columns
+
+
+def test_sources_weigh_one_two_three(spark):
+    rows = [(100 * k + i, "one two three four", source) for k, source in enumerate(["b", "a", None, "c", "d"]) for i in range(60)]
+    taken, _ = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    target = {r["source"]: r["target"] for r in collected(taken)}
+    # Ordered a, b, c, d, none: weights 1, 2, 3, 1, 2 of 1,200 words.
+    assert target == pytest.approx({"a": 1200 / 9, "b": 2400 / 9, "c": 3600 / 9, "d": 1200 / 9, None: 2400 / 9})
+
+
+def test_mixed_columns_keep_their_names(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", 0, 0, 0)], "doc_id long, text string, source string, _s int, cut_source int, Copy_No int")
+    assert with_copies(docs, mix_sources(docs)[1]).collect() == docs.collect()

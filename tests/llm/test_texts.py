@@ -78,6 +78,14 @@ def test_licenses_equal_exact_containment(spark):
     assert scan_licenses(no_documents(spark)).collect() == []
 
 
+def test_short_notices_are_found(spark):
+    templates = [("MIT", "SPDX-License-Identifier: MIT"), ("none", "All rights reserved."), ("MIT", LICENSES[0][1])]
+    texts = ["SPDX-License-Identifier: MIT", "x = 1\nall Rights\treserved", "all rights", LICENSES[0][1], None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: [(m["license"], m["first"], m["end"]) for m in r["matches"]] for r in collected(scan_licenses(docs, templates))}
+    assert got == {0: [("MIT", 0, 4)], 1: [("none", 2, 5)], 2: [], 3: [("MIT", 0, 5)], 4: [], 5: []}
+
+
 def test_languages_of_held_out_texts(spark):
     endings = {"aa": "tion", "bb": "keit", "cc": "ado"}
     rows = [(k, " ".join(w + end for w in prose(k, 30).split()), lang, None, 0, "") for lang, end in endings.items() for k in range(ord(lang[0]) * 100, ord(lang[0]) * 100 + 40)]
