@@ -22,7 +22,7 @@ class Suffixes:
         self.levels = [rank]
         while len(open_):
             ahead = rank[np.minimum(open_ + (1 << len(self.levels) - 1), n - 1)]
-            sorted_ = np.lexsort((ahead, rank[open_]))
+            sorted_ = np.argsort(rank[open_] * n + ahead)
             open_, ahead = open_[sorted_], ahead[sorted_]
             old = rank[open_]
             new_old = np.concatenate(([True], old[1:] != old[:-1]))
