@@ -45,9 +45,9 @@ def price_profiles(canon: DataFrame, top_codes: int = 50, min_codes: int = 10) -
         "hospital_name", "cpt_code", "_i"
     ).agg(mean("price").alias("m"))
     code_mean = means.groupBy("cpt_code").agg(F.avg("m").alias("cm"))
-    ratio = means.join(code_mean, "cpt_code").where((F.col("m") > 0) & (F.col("cm") > 0)).select(
-        "hospital_name", "_i", F.log(F.col("m") / F.col("cm")).alias("r")
-    )
+    # A mean of zero has no logarithm, but the hospital prices the code.
+    log_ratio = F.when((F.col("m") > 0) & (F.col("cm") > 0), F.log(F.col("m") / F.col("cm"))).otherwise(0.0)
+    ratio = means.join(code_mean, "cpt_code").select("hospital_name", "_i", log_ratio.alias("r"))
     per_h = ratio.groupBy("hospital_name").agg(
         F.map_from_entries(F.collect_list(F.struct("_i", "r"))).alias("_m"), F.count(F.lit(1)).alias("codes")
     )

@@ -145,3 +145,10 @@ def test_every_target_row_gets_an_answer(spark, small_dir):
     todo_prices = canon.where(F.col("cpt_code").isNotNull() & F.col("price").isNull()).count()
     est = E.price_estimate_model_job(spark, small_dir)
     assert est.count() == todo_prices and est.where(~(F.col("estimated_price") > 0)).count() == 0
+
+
+def test_hospital_with_ten_codes_of_which_one_is_free(spark):
+    rows = [(h, f"{c:05}", float(c * (h == "A") + 1)) for h in "AB" for c in range(9)] + [("A", "free", 0.0), ("A", "00000", None)]
+    canon = spark.createDataFrame(rows, "hospital_name string, cpt_code string, price double").withColumn("price", F.col("price").cast("decimal(18,6)"))
+    [kept] = M.price_profiles(canon).collect()
+    assert kept["hospital_name"] == "A" and len(kept["features"]) == 50
