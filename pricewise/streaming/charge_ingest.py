@@ -1,96 +1,75 @@
 """Ingest charge lines as a stream, landing each distinct line once.
 
-Two streaming queries read the same files in arrival order:
-
-- the landing query drops lines whose (file_id, line_no) it has already seen
-  (``dropDuplicates`` keeps the seen keys in the state store, with no
-  watermark, so a copy is caught however late it comes) and appends the rest
-  to a Parquet file sink, which commits each micro-batch exactly once;
-- the arrivals query counts copies per line in streaming state and writes the
-  changed counts of each micro-batch under its batch id, so a replayed batch
-  rewrites only its own output.
-
-Each micro-batch touches only the keys it carries. Both queries resume from
-their checkpoints, so a stop at any point followed by a restart gives the
-same result as one uninterrupted run. On a cluster, the RocksDB state store
-provider keeps large key sets off the JVM heap.
+Each micro-batch writes two tables under its batch id:
+
+- the arrivals: how often each (file_id, line_no) came in this batch, and when
+  first;
+- the landed lines: those whose key no earlier batch has among its arrivals,
+  so a copy is caught however late it comes.
+
+A replayed batch rewrites only its own output, and the stream resumes from its
+checkpoint, so a stop at any point followed by a restart gives the same result
+as one uninterrupted run. The keys seen so far lie in the arrivals, not in the
+memory of the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.session import run_folder
-from pricewise.sources.tables import CHARGE_LINES
+from pricewise.sources.tables import CHARGE_LINES, stream_table
 
 KEY = ["file_id", "line_no"]
 
 
-def charge_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Charge lines as a stream of the Parquet files named ``charge_lines*``
-    in ``source_dir``, a bounded number of files per micro-batch."""
-    return (
-        spark.readStream.schema(CHARGE_LINES)
-        .option("pathGlobFilter", "charge_lines*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+ARRIVALS = "file_id bigint, line_no bigint, first_received_at timestamp, copies bigint, batch_id bigint"
+
+
+def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    (
+        rows.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
     )
 
 
-def _write_arrivals(path: str):
+def _land(landed_path: str, arrivals_path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        arrived = batch.groupBy(*KEY).agg(F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("copies"))
+        _write_batch(arrived, batch_id, arrivals_path)
+        new = batch.dropDuplicates(KEY)
+        if batch_id > 0:
+            earlier = batch.sparkSession.read.schema(ARRIVALS).parquet(arrivals_path).where(F.col("batch_id") < batch_id)
+            new = new.join(earlier, KEY, "left_anti")
+        _write_batch(new, batch_id, landed_path)
 
     return run
 
 
 def run_charge_ingest(
-    spark: SparkSession, source_dir: str, landed_path: str, arrivals_path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, landed_path: str, arrivals_path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Process every charge-line file available now, resuming from
     ``checkpoint`` if an earlier run stopped part way."""
-    lines = charge_line_stream(spark, source_dir, files_per_batch)
-    landing = (
-        lines.dropDuplicates(KEY)
-        .writeStream.format("parquet")
-        .option("path", landed_path)
-        .option("checkpointLocation", f"{checkpoint}/landed")
+    query = (
+        stream_table(spark, source_dir, "charge_lines", files_per_batch)
+        .writeStream.foreachBatch(_land(landed_path, arrivals_path))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    counting = (
-        charge_line_stream(spark, source_dir, files_per_batch)
-        .groupBy(*KEY)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .writeStream.outputMode("update")
-        .foreachBatch(_write_arrivals(arrivals_path))
-        .option("checkpointLocation", f"{checkpoint}/arrivals")
-        .trigger(availableNow=True)
-        .start()
-    )
-    landing.awaitTermination()
-    counting.awaitTermination()
+    query.awaitTermination()
 
 
 def landed_lines(spark: SparkSession, landed_path: str, arrivals_path: str) -> DataFrame:
-    """One row per distinct line with its first arrival and number of copies
-    (the latest streamed count of each line)."""
-    landed = spark.read.parquet(landed_path)
-    latest = Window.partitionBy(*KEY).orderBy(F.desc("batch_id"))
-    copies = (
-        spark.read.parquet(arrivals_path)
-        .withColumn("_r", F.row_number().over(latest))
-        .where("_r = 1")
-        .select(*KEY, "copies")
-    )
-    return landed.join(copies, KEY).select(*KEY, F.col("received_at").alias("first_received_at"), "copies")
+    """One row per landed line with its first arrival and number of copies."""
+    arrivals = spark.read.schema(ARRIVALS).parquet(arrivals_path)
+    totals = arrivals.groupBy(*KEY).agg(F.min("first_received_at").alias("first_received_at"), F.sum("copies").alias("copies"))
+    return spark.read.schema(CHARGE_LINES).parquet(landed_path).select(*KEY).join(totals, KEY)
 
 
 def stream_charge_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from price_tables import duck
+from price_tables import assert_same, duck
 from pricewise.plans.canonical import canonical
 from pricewise.streaming import charge_ingest as SC
 from pricewise.streaming import lookup_stream as SL
@@ -83,3 +83,18 @@ def test_streamed_lookup_equals_batch(spark, small_dir):
     want = sorted(tuple(r) for r in batch.select(*SL.ANSWER_COLUMNS).collect())
     assert got == want
     assert spark.read.parquet(f"{tmp}/answers").groupBy("search_id", "rank").count().where(F.col("count") > 1).count() == 0
+
+
+def _in_parts(src: str, name: str, order_col: str) -> str:
+    """A folder with ``name`` as a folder of parts, of which the latest rows are the oldest file."""
+    live = tempfile.mkdtemp(prefix="stream-")
+    folder = os.path.join(live, f"{name}.parquet")
+    os.makedirs(folder)
+    for age, path in enumerate(_split(src, folder, name, 4, order_col)):
+        os.utime(path, (1_700_000_000 - age, 1_700_000_000 - age))
+    return live
+
+
+def test_charge_ingest_reads_a_table_in_parts(spark, odd_dir):
+    live = _in_parts(odd_dir, "charge_lines", "received_at")
+    assert_same(SC.stream_charge_ingest_job(spark, live), duck(odd_dir), SC.STREAM_CHARGE_INGEST_SQL)
