@@ -98,3 +98,8 @@ def _in_parts(src: str, name: str, order_col: str) -> str:
 def test_charge_ingest_reads_a_table_in_parts(spark, odd_dir):
     live = _in_parts(odd_dir, "charge_lines", "received_at")
     assert_same(SC.stream_charge_ingest_job(spark, live), duck(odd_dir), SC.STREAM_CHARGE_INGEST_SQL)
+
+
+def test_hourly_counts_read_a_table_in_parts(spark, odd_dir):
+    live = _in_parts(odd_dir, "price_searches", "logged_at")
+    assert_same(SH.stream_search_counts_hourly_job(spark, live), duck(odd_dir), SH.STREAM_SEARCH_COUNTS_HOURLY_SQL)
