@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricewise.functions.prices import mean
 from pricewise.functions.text import fold_text, strip_ws
-from pricewise.session import broadcast_if_small
+from pricewise.session import broadcast_if_small, landed
 
 
 def holdout(file_id: Column, line_no: Column, prefixes: Sequence[str]) -> Column:
@@ -137,6 +137,55 @@ def fit_code_model(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_text, by_word
 
 
+def best_codes_by_words(texts: DataFrame, by_word: DataFrame) -> DataFrame:
+    """For each text of ``texts`` (``id``, ``words``) the code with the largest
+    summed word weight, and its share of the weights of all codes.
+
+    A common word goes with nearly every code, but adds little to any. The
+    words that together can't lift a code above the best code of a single word
+    bring no candidates; their weights are only looked up for the few codes
+    that could still win with them.
+    """
+    # Sums of the same weights in another order may differ in their last digits.
+    slack = 1 - 1e-9
+    per_text = Window.partitionBy("id")
+    known = by_word.groupBy("word").agg(F.max("weight").alias("most"), F.sum("weight").alias("all"))
+    upwards = per_text.orderBy("most", "word").rowsBetween(Window.unboundedPreceding, 0)
+    words = (
+        texts.select("id", F.explode("words").alias("word"))
+        .join(known, "word")
+        .withColumn("telling", F.sum("most").over(upwards) >= F.max("most").over(per_text) * slack)
+        .withColumn("rest", F.sum(F.when(~F.col("telling"), F.col("most")).otherwise(0.0)).over(per_text))
+        .withColumn("total", F.sum("all").over(per_text))
+    )
+    words = landed(words.select("id", "word", "telling", "rest", "total"), "text-words")
+    found = (
+        words.where("telling")
+        .join(by_word, "word")
+        .groupBy("id", "cpt_code")
+        .agg(F.sum("weight").alias("part"), F.first("rest").alias("rest"), F.first("total").alias("total"))
+        .withColumn("least", F.max("part").over(per_text))
+        .where(F.col("part") + F.col("rest") >= F.col("least") * slack)
+        .select("id", "cpt_code", "part", "total")
+    )
+    found = landed(found, "code-candidates")
+    added = (
+        found.select("id", "cpt_code")
+        .join(words.where("not telling").select("id", "word"), "id")
+        .join(by_word, ["word", "cpt_code"])
+        .groupBy("id", "cpt_code")
+        .agg(F.sum("weight").alias("more"))
+    )
+    score = F.col("part") + F.coalesce("more", F.lit(0.0))
+    return (
+        found.join(added, ["id", "cpt_code"], "left")
+        .withColumn("s", score)
+        .withColumn("_r", F.row_number().over(per_text.orderBy(F.desc("s"), "cpt_code")))
+        .where("_r = 1")
+        .select("id", F.col("cpt_code").alias("code_words"), (F.col("s") / F.col("total")).alias("conf_words"))
+    )
+
+
 def predict_codes(model: tuple[DataFrame, DataFrame], rows: DataFrame) -> DataFrame:
     """A code and a confidence in [0, 1] for each row (file_id, line_no,
     description): the majority code of the same folded description when
@@ -144,21 +193,15 @@ def predict_codes(model: tuple[DataFrame, DataFrame], rows: DataFrame) -> DataFr
     Scoring runs once per distinct folded description, not per row."""
     by_text, by_word = model
     q = rows.select("file_id", "line_no", fold_text("description").alias("key"))
-    keys = q.select("key").distinct().join(by_text, "key", "left")
-    unseen = keys.where(F.col("code_exact").isNull()).select("key", F.explode(F.array_distinct(F.split("key", " "))).alias("word"))
-    scores = unseen.join(by_word, "word").groupBy("key", "cpt_code").agg(F.sum("weight").alias("s"))
-    per_key = Window.partitionBy("key")
-    top = (
-        scores.withColumn("_t", F.sum("s").over(per_key))
-        .withColumn("_r", F.row_number().over(per_key.orderBy(F.desc("s"), "cpt_code")))
-        .where("_r = 1")
-        .select("key", F.col("cpt_code").alias("code_words"), (F.col("s") / F.col("_t")).alias("conf_words"))
-    )
+    # Landed, so that the numbers that stand for the texts stay the same.
+    keys = landed(q.select("key").distinct().join(by_text, "key", "left").withColumn("id", F.monotonically_increasing_id()), "text-codes")
+    unseen = keys.where(F.col("code_exact").isNull()).select("id", F.array_distinct(F.split("key", " ")).alias("words"))
+    top = best_codes_by_words(unseen, landed(by_word, "word-codes"))
     # Texts with no known word fall back to the most frequent training code.
     common = by_text.groupBy("code_exact").agg(F.count(F.lit(1)).alias("_n")).orderBy(
         F.desc("_n"), "code_exact"
     ).limit(1).select("code_exact")
-    answers = keys.join(top, "key", "left").select(
+    answers = keys.join(top, "id", "left").select(
         "key",
         F.coalesce("code_exact", "code_words", common.scalar()).alias("predicted_code"),
         F.coalesce("conf_exact", "conf_words", F.lit(0.0)).alias("confidence"),
