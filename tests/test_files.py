@@ -80,6 +80,15 @@ def test_typed_read_pins_codes_and_prices_as_text(spark):
     assert sorted(r["code"] for r in df.collect()) == ["00100", "0042T"]
 
 
+def test_large_tables_are_written_as_many_small_files(spark):
+    folder = tempfile.mkdtemp(prefix="parts-") + "/csv"
+    rows = spark.range(0, 120_000, 1, 1).select(F.col("id").cast("string"), F.lit("line\nbreak").alias("text"))
+    write_csv(rows, folder)
+    assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 3
+    back = read_csv_text(spark, folder)
+    assert back.where("text = 'line\nbreak'").select("id").distinct().count() == 120_000
+
+
 def test_named_objects_from_a_container(spark):
     root = tempfile.mkdtemp(prefix="container-")
     write_csv(_df(spark).where("id = '1'"), f"{root}/miami.csv")
