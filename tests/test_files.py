@@ -38,6 +38,13 @@ def test_csv_round_trip_keeps_text(spark):
     assert got["4"] == ("4", None, "tab\tinside", "00042", " 7 ")
 
 
+def test_csv_round_trip_of_a_large_table_uses_several_files(spark):
+    folder = tempfile.mkdtemp(prefix="round-") + "/csv"
+    back = csv_round_trip(spark.range(0, 60_000, 1, 1).select("id", F.lit("a\nb").alias("text")), folder)
+    assert len(back.inputFiles()) == 2
+    assert back.where("text = 'a\nb'").select("id").distinct().count() == 60_000
+
+
 def test_latin1_files_keep_accents(spark):
     root = tempfile.mkdtemp(prefix="enc-")
     latin = os.path.join(root, "latin.csv")
