@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewise.session import broadcast_if_small
+from pricewise.session import broadcast_if_small, landed
 from pricewise.sources.csv import EMPTY_MARK, java_encoding
 from pricewise.sources.tables import CHARGE_EXTRACTS, CHARGE_LINES, CODE_SLOTS
 
@@ -87,7 +87,9 @@ def rows_by_layout(cells: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     first. Fields that a file lacks are NULL. The second result has ``path``
     and ``header`` of each file whose header fits no layout.
     """
-    first = cells.groupBy("path").agg(F.min("row_no").alias("header_no"), F.min_by("cells", "row_no").alias("header"))
+    # Only numbers are grouped: an aggregate that carries the cells would sort all rows with them.
+    first = broadcast_if_small(cells.groupBy("path").agg(F.min("row_no").alias("row_no")))
+    first = cells.join(first, ["path", "row_no"]).select("path", F.col("row_no").alias("header_no"), F.col("cells").alias("header"))
     names = F.transform("header", folded)
     fits, places = F.lit(None).cast("string"), F.lit(None).cast("array<int>")
     for layout in reversed(LAYOUTS):
@@ -95,7 +97,7 @@ def rows_by_layout(cells: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
         whole = F.least(*[p for field, p in place.items() if field not in layout.optional]) > 0
         fits = F.when(whole, F.lit(layout.name)).otherwise(fits)
         places = F.when(whole, F.array(*place.values())).otherwise(places)
-    files = first.select("path", "header_no", "header", fits.alias("layout"), places.alias("places"))
+    files = landed(first.select("path", "header_no", "header", fits.alias("layout"), places.alias("places")), "file-layouts")
 
     known = broadcast_if_small(files.where("layout is not null").drop("header"), 20_000)
     rows = cells.join(known, "path").where("row_no > header_no")

@@ -2,6 +2,7 @@
 
 import csv
 
+from pricewise.sources import layouts
 from pricewise.sources.layouts import LAYOUTS, read_cells, rows_by_layout
 
 TALL = ["Setting", "Description", "FILE_ID", "line_no", "payer_name", "plan_name", "Standard_Charge | Negotiated_Dollar", "Code|1", "code | 1 | type"]
@@ -26,3 +27,18 @@ def test_rows_by_layout(spark, tmp_path):
     [other] = unknown.collect()
     assert other.path.endswith("b.csv") and other.header[:2] == ["fee", "service"]
     cells.unpersist()
+
+
+def test_headers_are_found_without_sorting_the_cells(spark, tmp_path, monkeypatch):
+    # Made-up file with a header that no layout has.
+    written(tmp_path / "a.csv", [["fee", "service"], ["1", "x"], ["0", "a"]])
+    plans = []
+
+    def keep_plan(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(layouts, "landed", keep_plan)
+    _, unknown = rows_by_layout(read_cells(spark, str(tmp_path)))
+    assert [r.header[:2] for r in unknown.collect()] == [["fee", "service"]]
+    assert plans and not any("SortAggregate" in plan for plan in plans)
