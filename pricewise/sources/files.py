@@ -14,17 +14,6 @@ from pricewise.operators.cleaning import drop_unnamed_columns, union_by_name
 from pricewise.sources.csv import NA_TOKENS, java_encoding, read_csv_text
 
 
-def header_of(spark: SparkSession, path: str, encoding: str | None = "UTF-8") -> list[str]:
-    """A CSV file's column names; only its first line is read."""
-    return (
-        spark.read.option("header", True)
-        .option("encoding", java_encoding(encoding))
-        .option("escape", '"')
-        .csv(path)
-        .columns
-    )
-
-
 def read_files_by_name(spark: SparkSession, paths: Sequence[str], encoding: str | None = "UTF-8") -> DataFrame:
     """Stack headed CSV files whose columns differ in order and presence,
     matching columns by name; a column a file lacks is NULL.
@@ -33,9 +22,12 @@ def read_files_by_name(spark: SparkSession, paths: Sequence[str], encoding: str
     files are grouped by their exact header and each group is read once. Texts
     stay as they are: only a field without anything in it is NULL."""
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    read = {}
     for p in paths:
-        groups[tuple(header_of(spark, p, encoding))].append(p)
-    frames = [read_csv_text(spark, list(ps), encoding, na_tokens=()) for ps in groups.values()]
+        read[p] = read_csv_text(spark, p, encoding, na_tokens=())
+        groups[tuple(read[p].columns)].append(p)
+    # A path with a header of its own was read above; listing its files again takes long where there are many.
+    frames = [read[ps[0]] if len(ps) == 1 else read_csv_text(spark, ps, encoding, na_tokens=()) for ps in groups.values()]
     return union_by_name(frames)
 
 

@@ -5,13 +5,14 @@ import os
 import tempfile
 import zipfile
 
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from pricewise.operators.cleaning import drop_unnamed_columns
 from pricewise.plans.files import csv_round_trip
 from pricewise.sources.csv import read_csv_text, read_csv_typed, write_csv
 from pricewise.sources.files import read_declared_encodings, read_files_by_name, read_named_objects
-from pricewise.sources.workbook import read_workbooks
+from pricewise.sources.workbook import read_workbooks, sheet_rows
 from pyspark.sql import types as T
 
 # Made-up price rows with quotes, line breaks, padding, accents and leading zeros.
@@ -68,6 +69,16 @@ def test_files_with_different_column_orders_stack_by_name(spark):
     assert got == [("1", "Alpha", "00100"), ("2", None, "0042T")]
 
 
+def test_files_with_a_header_of_their_own_are_opened_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("id,code\n1,00100\n")
+    (tmp_path / "b.csv").write_text("code,id\n0042T,2\n")
+    opened, read = [], DataFrameReader.csv
+    monkeypatch.setattr(DataFrameReader, "csv", lambda self, path, *a, **k: opened.append(path) or read(self, path, *a, **k))
+    got = read_files_by_name(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")])
+    assert sorted(tuple(r) for r in got.select("id", "code").collect()) == [("1", "00100"), ("2", "0042T")]
+    assert len(opened) == 2
+
+
 def test_blank_headers_are_dropped(spark):
     root = tempfile.mkdtemp(prefix="blank-")
     p = os.path.join(root, "x.csv")
