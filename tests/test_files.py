@@ -138,6 +138,13 @@ def _xlsx(rows_xml: str, shared: list[str]) -> bytes:
     return buf.getvalue()
 
 
+def test_only_cells_under_the_named_headers_are_decoded():
+    # Made-up sheet; its second row has a cell without a reference.
+    rows = '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row><row r="2"><c><v>007</v></c><c r="B2"><v>8</v></c></row>'
+    book = _xlsx(rows, ["id", "code"])
+    assert list(sheet_rows(book, ["code"])) == [(1, {0: "id", 1: "code"}), (2, {1: "8"})]
+
+
 def test_workbook_first_sheet_as_text(spark):
     root = tempfile.mkdtemp(prefix="xlsx-")
     shared = ["description", "code_1", "price", "MRI brain", "00100", " 12.50 ", "a_x000D_b"]
