@@ -13,6 +13,7 @@ from pricewise.plans import refresh as RF
 from pricewise.plans.canonical import CANONICAL_SQL
 from pricewise.plans.ingest import region_table_names
 from pricewise.plans.quality import QUARANTINE_BAD_LINES_SQL
+from pricewise.sources.tables import read_table
 
 CURRENT_SQL = CANONICAL_SQL + f"""
 , judged AS (SELECT DISTINCT file_id, line_no FROM ({QUARANTINE_BAD_LINES_SQL}) WHERE accepted),
@@ -86,3 +87,18 @@ def test_split_stopped_and_repeated_runs(spark, odd_dir, arriving, monkeypatch,
 def test_regions_that_would_share_a_table():
     with pytest.raises(ValueError, match="share a table name"):
         region_table_names("prices", ["St. Paul", "st paul"])
+
+
+def test_arriving_lines_are_read_once(spark, odd_dir, tmp_path):
+    lines = read_table(spark, odd_dir, "charge_lines")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    tables = RF.PriceTables(spark, str(tmp_path / "tables"))
+    tables.create()
+    RF.take_batch(tables, odd_dir)(lines.mapInArrow(counted, lines.schema), 0)
+    assert read.value == lines.count()
