@@ -13,7 +13,7 @@ from pricewise.plans import refresh as RF
 from pricewise.plans.canonical import CANONICAL_SQL
 from pricewise.plans.ingest import region_table_names
 from pricewise.plans.quality import QUARANTINE_BAD_LINES_SQL
-from pricewise.sources.tables import read_table
+from pricewise.sources.tables import SCHEMAS
 
 CURRENT_SQL = CANONICAL_SQL + f"""
 , judged AS (SELECT DISTINCT file_id, line_no FROM ({QUARANTINE_BAD_LINES_SQL}) WHERE accepted),
@@ -89,8 +89,13 @@ def test_regions_that_would_share_a_table():
         region_table_names("prices", ["St. Paul", "st paul"])
 
 
-def test_arriving_lines_are_read_once(spark, odd_dir, tmp_path):
-    lines = read_table(spark, odd_dir, "charge_lines")
+def test_arriving_lines_are_read_once(spark, tmp_path):
+    made = {"hospitals": [{"hospital_id": 1}], "price_files": [{"file_id": 1, "hospital_id": 1, "region": "Miami"}]}
+    for name, rows in made.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    good = {"description": "Chest X-ray", "code_1": "71045", "code_1_type": "CPT", "standard_charge_negotiated_dollar": "80"}
+    lines = [{"file_id": 1, "line_no": 1} | good, {"file_id": 1, "line_no": 2} | good, {"file_id": 1, "line_no": 3}]
+    lines = spark.createDataFrame(lines, SCHEMAS["charge_lines"])
     read = spark.sparkContext.accumulator(0)
 
     def counted(parts):
@@ -100,5 +105,6 @@ def test_arriving_lines_are_read_once(spark, odd_dir, tmp_path):
 
     tables = RF.PriceTables(spark, str(tmp_path / "tables"))
     tables.create()
-    RF.take_batch(tables, odd_dir)(lines.mapInArrow(counted, lines.schema), 0)
-    assert read.value == lines.count()
+    RF.take_batch(tables, str(tmp_path))(lines.mapInArrow(counted, lines.schema), 0)
+    assert (tables.current().count(), tables.quarantined().count()) == (2, 1)
+    assert read.value == 3
