@@ -2,12 +2,14 @@
 accuracy targets against exact answers."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from price_tables import duck, data_dir
 from pricewise.operators import models as M
+from pricewise.operators import similarity
 from pricewise.operators.similarity import similar_pairs
 from pricewise.plans import estimates as E
 from pricewise.plans.canonical import COMBINE_REGIONS_SQL, canonical
@@ -88,6 +90,27 @@ def test_similar_pairs_match_all_pairs(spark):
         assert got[k] == pytest.approx(want[k])
 
 
+def test_many_alike_texts_meet_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 5_000)
+    # made-up descriptions: long ones that differ in their first words, and short ones
+    terms = " ".join(f"term{i}" for i in range(30))
+    texts = [f"scan {i} {'of' if i % 3 else 'at'} {terms}" for i in range(400)] + [f"visit {i} {i % 7}" for i in range(800)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    pairs = similar_pairs(df, "t", 0.85)
+    # Each text would be written once for every partner.
+    assert not re.search(r"hashpartitioning\((desc_|partner)", pairs._jdf.queryExecution().toString())
+    tokens = [(t, _jaccard_tokens(t)) for t in sorted(texts)]
+    want = {}
+    for i, (a, ta) in enumerate(tokens):
+        for b, tb in tokens[i + 1:]:
+            j = len(ta & tb) / len(ta | tb)
+            if j >= 0.85:
+                want[(a, b)] = j
+    got = pairs.collect()
+    assert len(got) == len(want) > 40_000
+    assert {(r[0], r[1]): r[2] for r in got} == want
+
+
 def test_clusters_are_nearest_to_their_own_mean(spark):
     data_dir_ = data_dir("sf0.1")
     out = E.hospital_price_clusters_job(spark, data_dir_).collect()
